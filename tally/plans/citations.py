@@ -329,3 +329,50 @@ SELECT file,
   coalesce(bool_or(line_no = 1 AND kind = 'header'), false) AS header_first
 FROM k GROUP BY file
 """
+
+
+# Graph algorithms over the distinct citation graph.
+
+def _distinct_graph(spark: SparkSession, tables_dir: str):
+    pairs = distinct_edges(_edges(spark, tables_dir))
+    arcs = (pairs.where(F.col("citing") != F.col("cited"))
+            .select(F.col("citing").alias("src"), F.col("cited").alias("dst")))
+    nodes = (pairs.select(F.col("citing").alias("node"))
+             .union(pairs.select(F.col("cited").alias("node"))).distinct())
+    return arcs, nodes
+
+
+def citation_pagerank(spark: SparkSession, tables_dir: str, damping: float = 0.85) -> DataFrame:
+    """PageRank of every patent in the distinct citation graph."""
+    from tally.operators.graph import pagerank
+    arcs, nodes = _distinct_graph(spark, tables_dir)
+    return pagerank(arcs, nodes, damping)
+
+
+def citation_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weakly connected components, named by their smallest patent id."""
+    from tally.operators.graph import connected_components
+    arcs, nodes = _distinct_graph(spark, tables_dir)
+    return connected_components(arcs, nodes)
+
+
+def citation_reach_2hop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Direct citers and patents reaching each cited patent within two steps."""
+    from tally.operators.graph import two_hop_reach
+    arcs, _ = _distinct_graph(spark, tables_dir)
+    return two_hop_reach(arcs)
+
+
+def approx_in_degree_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 50th, 90th, 99th and 99.9th percentiles of citations received."""
+    from tally.operators.graph import rank_quantiles
+    return rank_quantiles(in_degree(_edges(spark, tables_dir)), "n", (0.5, 0.9, 0.99, 0.999), 100_000, "n")
+
+
+CITATION_REACH_2HOP_SQL = f"""
+WITH a AS (SELECT DISTINCT citing AS q, cited AS p FROM ({CITATION_EDGES_SQL}) WHERE citing <> cited),
+two AS (SELECT a1.q, a2.p FROM a a1 JOIN a a2 ON a1.p = a2.q WHERE a1.q <> a2.p),
+r AS (SELECT p, count(*) AS reach2 FROM (SELECT q, p FROM a UNION SELECT q, p FROM two) GROUP BY p),
+d AS (SELECT p, count(*) AS direct FROM a GROUP BY p)
+SELECT d.p AS patent, direct, reach2 FROM d JOIN r USING (p)
+"""
