@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tally.session import checkpoint_dir
@@ -23,6 +23,13 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _checkpoint_observed(df: DataFrame, metric) -> tuple[DataFrame, object]:
+    """Checkpoint ``df`` and return one aggregate over it, computed by the same job."""
+    obs = Observation()
+    saved = _checkpoint(df.observe(obs, metric.alias("m")))
+    return saved, obs.get["m"]
+
+
 def pagerank(arcs: DataFrame, nodes: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
              max_rounds: int = 500) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread uniformly.
@@ -47,9 +54,8 @@ def pagerank(arcs: DataFrame, nodes: DataFrame, damping: float = 0.85, tolerance
         spread = (weighted.join(delta.withColumnRenamed("node", "src"), "src")
                   .groupBy(F.col("dst").alias("node"))
                   .agg((F.sum(F.col("w") * F.col("delta")) * damping).alias("delta")))
-        delta = _checkpoint(spread.where(F.col("delta") > 0))
+        delta, mass = _checkpoint_observed(spread.where(F.col("delta") > 0), F.sum("delta"))
         parts.append(delta)
-        mass = delta.agg(F.sum("delta")).first()[0]
         if mass is None or mass / (1.0 - damping) < tolerance:
             break
     else:
@@ -73,15 +79,16 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
     labels = _checkpoint(nodes.select("node", F.col("node").alias("label")))
     for _ in range(max_rounds):
         heard = (adjacency.join(labels.withColumnRenamed("node", "src"), "src")
-                 .select(F.col("dst").alias("node"), "label"))
-        lowest = (labels.unionAll(heard).groupBy("node").agg(F.min("label").alias("label")))
+                 .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("heard")))
+        lowest = (labels.join(heard, "node", "left")
+                  .select("node", F.col("label").alias("old"),
+                          F.least("label", F.coalesce("heard", "label")).alias("label")))
         parent = lowest.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = (lowest.join(parent, "label", "left")
-                  .select("node", F.least(F.col("label"), F.coalesce("grand", "label")).alias("label")))
-        jumped = _checkpoint(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
+                  .select("node", "old", F.least(F.col("label"), F.coalesce("grand", "label")).alias("label")))
+        changed_rows = F.count(F.when(F.col("label") != F.col("old"), 1))
+        jumped, changed = _checkpoint_observed(jumped, changed_rows)
+        labels = jumped.select("node", "label")
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -9,21 +9,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions.text import digit_long, split_first, strip_final_cr, tokens
+from tally.functions.text import split_first, strip_final_cr, tokens
 from tally.operators.aggregate import concat_by_key, count_by_key, sorted_value_list, value_histogram
 from tally.operators.topk import top_k_by_count
 from tally.session import fresh_path, materialize, read_table
 from tally.sources.text import write_kv
 
-# Header text of the first field of a citation file.
-HEADER_FIELD = '"CITING"'
 
 EDGE, HEADER, BLANK, MALFORMED = "edge", "header", "blank", "malformed"
 
 
-def _separator(file_col):
-    return (F.when(file_col.endswith(".txt"), F.lit(","))
-            .when(file_col.endswith(".tsv"), F.lit("\t")))
+# A well-formed edge line: two fields of 1 to 18 ASCII digits, each padded
+# by spaces only, around the file's separator, and at most one final carriage
+# return. Fields of digits and spaces cannot hold the separator, so a match
+# also means exactly two fields.
+EDGE_COMMA = r"\A *[0-9]{1,18} *, *[0-9]{1,18} *\r?\z"
+EDGE_TAB = r"\A *[0-9]{1,18} *\t *[0-9]{1,18} *\r?\z"
+HEADER_COMMA = r'\A"CITING"(?:,|\r?\z)'
+HEADER_TAB = r'\A"CITING"(?:\t|\r?\z)'
 
 
 def classify_citation_lines(lines: DataFrame) -> DataFrame:
@@ -34,28 +37,30 @@ def classify_citation_lines(lines: DataFrame) -> DataFrame:
     digits once spaces are trimmed) or 'malformed'. Files ending '.txt' are
     comma-separated and '.tsv' tab-separated; any other file has only blank or
     malformed lines. citing and cited are set for edges only.
+
+    Validity is one anchored pattern test per line; the ids are then cut out
+    with plain string functions, which keeps the per-row work small.
     """
-    text = strip_final_cr(F.col("line"))
-    sep = _separator(F.col("file"))
-    fields = F.split(text, F.when(sep == ",", F.lit(",")).otherwise(F.lit("\t")), -1)
-    first = F.btrim(fields.getItem(0), F.lit(" "))
-    second = F.btrim(F.get(fields, 1), F.lit(" "))
-    citing = digit_long(first)
-    cited = digit_long(second)
-    is_edge = sep.isNotNull() & (F.size(fields) == 2) & citing.isNotNull() & cited.isNotNull()
-    kind = (F.when(text.isNull(), F.lit(MALFORMED))
-            .when(text == "", F.lit(BLANK))
-            .when(sep.isNotNull() & (fields.getItem(0) == HEADER_FIELD), F.lit(HEADER))
+    line, file = F.col("line"), F.col("file")
+    comma, tab = file.endswith(".txt"), file.endswith(".tsv")
+    is_edge = F.coalesce((comma & line.rlike(EDGE_COMMA)) | (tab & line.rlike(EDGE_TAB)), F.lit(False))
+    is_header = (comma & line.rlike(HEADER_COMMA)) | (tab & line.rlike(HEADER_TAB))
+    kind = (F.when(line.isNull(), F.lit(MALFORMED))
+            .when((line == "") | (line == "\r"), F.lit(BLANK))
+            .when(F.coalesce(is_header, F.lit(False)), F.lit(HEADER))
             .when(is_edge, F.lit(EDGE))
             .otherwise(F.lit(MALFORMED)))
-    return (lines.select("file", "line_no", "line", kind.alias("kind"),
-                         F.when(is_edge, citing).alias("citing"),
-                         F.when(is_edge, cited).alias("cited")))
+    first = F.when(comma, F.substring_index(line, ",", 1)).otherwise(F.substring_index(line, "\t", 1))
+    second = F.when(comma, F.substring_index(line, ",", -1)).otherwise(F.substring_index(line, "\t", -1))
+    citing = F.btrim(first, F.lit(" ")).cast("bigint")
+    cited = F.btrim(second, F.lit(" \r")).cast("bigint")
+    return lines.select("file", "line_no", "line", kind.alias("kind"),
+                        F.when(is_edge, citing).alias("citing"), F.when(is_edge, cited).alias("cited"))
 
 
 def citation_edges(lines: DataFrame) -> DataFrame:
     """The well-formed edge lines: (file, line_no, citing, cited)."""
-    return (classify_citation_lines(lines).where(F.col("kind") == EDGE)
+    return (classify_citation_lines(lines).where(F.col("citing").isNotNull())
             .select("file", "line_no", "citing", "cited"))
 
 
@@ -148,7 +153,8 @@ def file_audit(lines: DataFrame) -> DataFrame:
     """Per file: separator, line counts by kind and whether line 1 is a header."""
     classified = classify_citation_lines(lines)
     kind = F.col("kind")
-    sep = F.when(F.col("file").endswith(".txt"), F.lit("comma")).when(F.col("file").endswith(".tsv"), F.lit("tab"))
+    sep = (F.when(F.col("file").endswith(".txt"), F.lit("comma"))
+           .when(F.col("file").endswith(".tsv"), F.lit("tab")))
 
     def count_kind(name):
         return F.count(F.when(kind == name, F.lit(1)))

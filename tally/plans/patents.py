@@ -33,7 +33,9 @@ def classify_patent_lines(lines: DataFrame) -> DataFrame:
     """Every patent line with ``kind`` ('blank', 'header', 'record' or 'malformed')
     and, for records, the nine typed columns."""
     text = strip_final_cr(F.col("line"))
-    f = parse_csv_line(text)
+    staged = lines.select("file", "line_no", "line", text.alias("text"), parse_csv_line(text).alias("f"))
+    f = F.col("f")
+    text = F.col("text")
 
     def at(i):
         return F.get(f, i)
@@ -45,10 +47,10 @@ def classify_patent_lines(lines: DataFrame) -> DataFrame:
             .when(F.coalesce(well_formed, F.lit(False)), F.lit("record"))
             .otherwise(F.lit("malformed")))
     claims = F.btrim(at(6), F.lit(" "))
-    return lines.select(
+    return staged.select(
         "file", "line_no", "line", kind.alias("kind"),
-        at(0).cast("bigint").alias("patent_id"),
-        at(1).cast("int").alias("grant_year"),
+        at(0).try_cast("bigint").alias("patent_id"),
+        at(1).try_cast("int").alias("grant_year"),
         F.when(at(2).rlike(r"\A[0-9]{4}\z"), at(2).cast("int")).alias("app_year"),
         F.when(at(3) != "", F.upper(at(3))).alias("country"),
         F.when(at(4) != "", at(4)).alias("state"),
