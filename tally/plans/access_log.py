@@ -386,6 +386,11 @@ SELECT * FROM p WHERE event_time IS NOT NULL
 
 DEDUPE_ACCESS_LOG_SQL = "SELECT DISTINCT seq, file, byte_offset, line, received_at::TIMESTAMP AS received_at FROM access_log"
 
+CLIENT_LINE_COUNTS_SQL = """
+WITH d AS (SELECT DISTINCT seq, line FROM access_log WHERE line IS NOT NULL AND line <> '' AND strpos(line, ' ') > 0)
+SELECT split_part(line, ' ', 1) AS key, count(*) AS n FROM d GROUP BY 1
+"""
+
 TOP_K_RECORDS_SQL = """
 WITH d AS (SELECT DISTINCT seq, line FROM access_log WHERE line IS NOT NULL AND line <> '' AND strpos(line, ' ') > 0)
 SELECT split_part(line, ' ', 1) AS key, count(*) AS n FROM d GROUP BY 1 ORDER BY n DESC, key LIMIT 10
@@ -436,3 +441,8 @@ s AS (SELECT *, sum(CASE WHEN prev IS NULL OR event_time - prev > INTERVAL 30 MI
 SELECT client, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS requests
 FROM s GROUP BY client, sid
 """
+HOURLY_ON_TIME_SQL = f"""
+SELECT date_trunc('hour', event_time) AS window_start, date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS n
+FROM ({PARSED_REQUESTS_SQL}) WHERE epoch(received_at) - epoch(event_time) <= 21600 GROUP BY 1, 2
+"""
