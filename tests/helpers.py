@@ -51,3 +51,22 @@ def assert_same_bag(got, expected):
         extra = [r for r in got_sorted if r not in set(exp_sorted)][:5]
         missing = [r for r in exp_sorted if r not in set(got_sorted)][:5]
         raise AssertionError(f"{len(got)} rows vs {len(expected)}; extra {extra}; missing {missing}")
+
+
+ACCESS_SCHEMA = "seq bigint, file string, byte_offset bigint, line string, received_at timestamp"
+LINES_SCHEMA = "file string, line_no bigint, line string"
+TALLY_SCHEMA = "shard string, line_no bigint, line string"
+EVENTS_SCHEMA = "id string, cc bigint"
+
+
+def write_tables(spark, folder, tables: dict) -> str:
+    """Write small test tables as ``<folder>/<name>.parquet``; each value is (schema, rows)."""
+    for name, (schema, rows) in tables.items():
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(
+            os.path.join(str(folder), f"{name}.parquet"))
+    return str(folder)
+
+
+def numbered(file: str, lines: list) -> list:
+    """(file, line_no, line) rows numbered from 1."""
+    return [(file, i + 1, line) for i, line in enumerate(lines)]
