@@ -321,9 +321,11 @@ ATTRIBUTE_MAX_K_SQL = r"""
 WITH f AS (SELECT string_split(trim(line, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)), ',') AS parts
            FROM patent_lines),
 v AS (SELECT parts[7] AS field FROM f WHERE len(parts) >= 7)
-SELECT DISTINCT CAST(field AS BIGINT) AS value FROM v
-WHERE regexp_full_match(field, '[0-9]{1,18}')
-ORDER BY value DESC LIMIT 10
+SELECT value FROM (
+  SELECT DISTINCT CAST(field AS BIGINT) AS value FROM v
+  WHERE regexp_full_match(field, '[0-9]{1,18}')
+  ORDER BY value DESC LIMIT 10)
+ORDER BY value
 """
 
 SPLIT_BY_COUNTRY_SQL = r"""

@@ -49,7 +49,7 @@ CASES = [
     (patents.citing_country_matrix, patents.CITING_COUNTRY_MATRIX_SQL, False),
     (patents.citation_lag_histogram, patents.CITATION_LAG_HISTOGRAM_SQL, False),
     (patents.dangling_citations, patents.DANGLING_CITATIONS_SQL, False),
-    (patents.attribute_max_k, patents.ATTRIBUTE_MAX_K_SQL, False),
+    (patents.attribute_max_k, patents.ATTRIBUTE_MAX_K_SQL, True),
     (patents.split_by_country, patents.SPLIT_BY_COUNTRY_SQL, False),
     (patents.country_route_counts, patents.COUNTRY_ROUTE_COUNTS_SQL, False),
     (tallies.parse_count_lines, tallies.COUNT_ROWS_SQL, False),
