@@ -330,7 +330,9 @@ def sessionize(events: DataFrame, key: str = "client", time: str = "event_time",
            .groupBy("k", "t").agg(F.count(F.lit(1)).alias("cnt"))
            .withColumn("b", F.floor(F.col("t") / micros)))
     in_bucket = Window.partitionBy("k", "b").orderBy("t")
-    pts = pts.withColumn("prev_in", F.lag("t").over(in_bucket))
+    # Each intermediate table feeds several branches; it is computed once
+    # into the checkpoint folder instead of once per branch.
+    pts = materialize(events.sparkSession, pts.withColumn("prev_in", F.lag("t").over(in_bucket)))
 
     buckets = pts.groupBy("k", "b").agg(F.max("t").alias("last_t"))
     by_bucket = Window.partitionBy("k").orderBy("b")
@@ -341,8 +343,9 @@ def sessionize(events: DataFrame, key: str = "client", time: str = "event_time",
     pts = pts.join(buckets, ["k", "b"])
     prev = F.coalesce(F.col("prev_in"), F.col("prev_last"))
     pts = pts.withColumn("is_start", prev.isNull() | (F.col("t") - prev > micros))
-    pts = pts.withColumn("local_start", F.max(F.when(F.col("is_start"), F.col("t"))).over(
-        in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    pts = materialize(events.sparkSession, pts.withColumn(
+        "local_start", F.max(F.when(F.col("is_start"), F.col("t"))).over(
+            in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
 
     starts = pts.groupBy("k", "b").agg(F.max(F.when(F.col("is_start"), F.col("t"))).alias("bucket_start"))
     starts = starts.select("k", "b", F.max("bucket_start").over(

@@ -33,7 +33,11 @@ def classify_patent_lines(lines: DataFrame) -> DataFrame:
     """Every patent line with ``kind`` ('blank', 'header', 'record' or 'malformed')
     and, for records, the nine typed columns."""
     text = strip_final_cr(F.col("line"))
-    staged = lines.select("file", "line_no", "line", text.alias("text"), parse_csv_line(text).alias("f"))
+    # The parsed array comes out of a one-element explode: filters on columns
+    # derived from it then stay above the generator instead of being pushed
+    # below it with the whole parse inlined, so each line is parsed once.
+    staged = lines.select("file", "line_no", "line", text.alias("text"),
+                          F.explode(F.array(parse_csv_line(text))).alias("f"))
     f = F.col("f")
     text = F.col("text")
 
@@ -83,13 +87,19 @@ def patent_records(lines: DataFrame) -> DataFrame:
 
 
 def write_patent_records(lines: DataFrame, path: str) -> None:
-    """Write ``path/records`` (one current record per patent) and
-    ``path/quarantine`` (file, line_no, line of malformed lines)."""
-    classified = classify_patent_lines(lines)
-    (classified.where(F.col("kind") == "malformed").select("file", "line_no", "line")
-     .write.parquet(f"{path}/quarantine"))
-    current_records(classified.where(F.col("kind") == "record")
-                    .select("file", "line_no", *RECORD_COLUMNS)).write.parquet(f"{path}/records")
+    """Validate once, then write the current records.
+
+    ``path/lines`` holds every well-formed record (``kind=record``) and the
+    quarantine (``kind=malformed``: file, line_no, line) from a single pass;
+    ``path/records`` holds one current record per patent, built from the
+    typed records rather than from a second parse.
+    """
+    classified = classify_patent_lines(lines).where(F.col("kind").isin("record", "malformed"))
+    out = classified.select("file", "line_no", *RECORD_COLUMNS,
+                            F.when(F.col("kind") == "malformed", F.col("line")).alias("line"), "kind")
+    out.write.partitionBy("kind").parquet(f"{path}/lines")
+    typed = lines.sparkSession.read.parquet(f"{path}/lines").where(F.col("kind") == "record")
+    current_records(typed.select("file", "line_no", *RECORD_COLUMNS)).write.parquet(f"{path}/records")
 
 
 def parse_patent_records(spark: SparkSession, tables_dir: str) -> DataFrame:
