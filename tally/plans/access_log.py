@@ -31,7 +31,12 @@ SESSION_GAP_SECONDS = 30 * 60
 
 
 def unique_deliveries(log: DataFrame, *cols: str) -> DataFrame:
-    """One row per ``seq`` with the given columns; copies of a seq are identical."""
+    """One row per ``seq`` with the given columns; copies of a seq are identical.
+
+    Keyed on ``seq`` alone, the shuffle hashes one long per row; the kept
+    columns ride along. (A ``distinct`` over the whole row hashes the full
+    line text and measured three times slower.)
+    """
     return log.select("seq", *cols).dropDuplicates(["seq"])
 
 
