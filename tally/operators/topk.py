@@ -55,3 +55,13 @@ def top_k_per_group(df: DataFrame, group: str, order: list[Column], k: int,
 def sort_by_key(df: DataFrame, cols: list[str], total: bool = True) -> DataFrame:
     """Order rows by ``cols``; with ``total=False`` only within each partition."""
     return df.orderBy(*cols) if total else df.sortWithinPartitions(*cols)
+
+
+def merge_top_k(df: DataFrame, key: str, n: str = "n", k: int = 10, rank: str | None = "rank") -> DataFrame:
+    """Sum partial counts per key, then take the exact global top k.
+
+    The sums are complete before ranking, so a key outside every part's own
+    top k can still rank.
+    """
+    summed = df.groupBy(key).agg(F.sum(n).cast("bigint").alias(n))
+    return top_k_by_count(summed, key, k, n, rank)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tally.functions.guards import apply_on_error, check, require_positive_k
 from tally.functions.text import slice_chars, strip_final_cr
 from tally.operators.aggregate import count_by_key
-from tally.operators.topk import top_k, top_k_by_count, top_k_per_group
+from tally.operators.records import drop_empty_lines, leading_key
+from tally.operators.topk import top_k_by_count, top_k_per_group
 from tally.session import fresh_path, materialize, read_table
 from tally.sources.text import read_routed, write_kv, write_routed
 
@@ -137,13 +138,8 @@ def utc_hour(ts: Column) -> Column:
 
 def client_keys(log: DataFrame, on_error: str = "fail") -> DataFrame:
     """(seq, key) of each non-empty line; a line without a space is malformed."""
-    check(on_error)
-    line = F.col("line")
-    rows = log.select("seq", "line").where(line.isNotNull() & (line != ""))
-    rows = rows.withColumn("key", F.substring_index(line, " ", 1))
-    rows = apply_on_error(rows, line.contains(" "), "key",
-                          F.concat(F.lit("line without a space, seq "), F.col("seq").cast("string")), on_error)
-    return rows.select("seq", "key")
+    rows = drop_empty_lines(log.select("seq", "line"))
+    return leading_key(rows, "line", " ", on_error).select("seq", "key")
 
 
 def client_line_counts(log: DataFrame, on_error: str = "fail") -> DataFrame:

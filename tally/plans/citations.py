@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.text import split_first, strip_final_cr, tokens
 from tally.operators.aggregate import concat_by_key, count_by_key, sorted_value_list, value_histogram
+from tally.operators.records import reverse_edges
 from tally.operators.topk import top_k_by_count
 from tally.session import fresh_path, materialize, read_table
 from tally.sources.text import write_kv
@@ -193,8 +194,9 @@ def invert_edges(edges: DataFrame, src: str = "key", dst: str = "value") -> Data
 
     Repeats are kept; a target whose sources are all empty gets ''.
     """
-    return concat_by_key(edges.select(F.col(dst).alias("dst"), F.col(src).alias("src")),
-                         "dst", "src", "srcs")
+    flipped = reverse_edges(edges, src, dst)
+    # After the swap, column ``src`` holds each edge's target and ``dst`` its source.
+    return concat_by_key(flipped, src, dst, "srcs").withColumnRenamed(src, "dst")
 
 
 def count_value_token_rows(kv: DataFrame, value: str) -> DataFrame:

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tally.functions.csv import parse_csv_line
 from tally.functions.guards import apply_on_error, check, require_positive_k
-from tally.functions.text import DIGITS, STRIP_CHARS, digit_long, field_at, slice_chars, strip_final_cr
+from tally.functions.text import digit_long, slice_chars, strip_final_cr
 from tally.operators.aggregate import count_by_key, value_histogram
+from tally.operators.records import filter_digits, select_field
 from tally.operators.topk import largest_k_values, top_k_per_group
 from tally.plans.citations import citation_edges, in_degree
 from tally.session import fresh_path, read_table
@@ -223,14 +224,8 @@ def field_integers(lines: DataFrame, index: int = 6, on_error: str = "fail") ->
     Fields that are not all ASCII digits are skipped; lines with too few
     fields and all-digit fields of 19 or more digits are malformed.
     """
-    check(on_error)
-    fields = F.split(F.btrim(F.col("line"), F.lit(STRIP_CHARS)), ",", -1)
-    field = field_at(fields, index)
-    rows = lines.select(field.alias("field"))
-    valid = F.col("field").isNotNull() & ~F.col("field").rlike(r"\A[0-9]{19,}\z")
-    rows = apply_on_error(rows, valid, "field",
-                          F.lit(f"record without a usable field {index}"), on_error)
-    return rows.where(F.col("field").rlike(DIGITS)).select(F.col("field").cast("bigint").alias("value"))
+    fields = select_field(lines, "line", index, ",", on_error)
+    return filter_digits(fields, "field", "value", on_error=on_error)
 
 
 def attribute_max_k_rows(lines: DataFrame, index: int = 6, k: int = 10, on_error: str = "fail") -> DataFrame:

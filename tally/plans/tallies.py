@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions.guards import apply_on_error, check
 from tally.functions.text import SIGNED, signed_long, split_first
 from tally.operators.aggregate import sum_by_key, value_histogram
-from tally.operators.topk import top_k_by_count
+from tally.operators.records import parse_counts
+from tally.operators.topk import merge_top_k
 from tally.session import fresh_path, materialize, read_table
 from tally.sources.text import write_kv
 
@@ -58,11 +58,9 @@ def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_value_histogram(lines: DataFrame, on_error: str = "fail") -> DataFrame:
     """Lines per exact count value, the original histogram job: (n, freq)."""
-    check(on_error)
-    _, count = split_first(F.col("line"), "\t")
-    rows = lines.select(signed_long(count).alias("n"))
-    rows = apply_on_error(rows, F.col("n").isNotNull(), "n", F.lit("malformed count line"), on_error)
-    return value_histogram(rows, "n")
+    key, count = split_first(F.col("line"), "\t")
+    counts = parse_counts(lines.select(key.alias("key"), count.alias("value")), on_error=on_error)
+    return value_histogram(counts, "n")
 
 
 def citation_histogram(spark: SparkSession, tables_dir: str, on_error: str = "drop") -> DataFrame:
@@ -85,7 +83,7 @@ def merge_partial_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_top_k_counts(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Top k keys by complete sums, in rank order."""
-    return top_k_by_count(merged_counts(_counts(spark, tables_dir)), "key", k)
+    return merge_top_k(_counts(spark, tables_dir).select("key", "n"), "key", "n", k)
 
 
 def count_histogram_merged(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -207,3 +207,38 @@ def test_country_routes_include_header_and_case(spark, patent_tables):
     got = dict(rows_of(patents.country_route_counts(spark, patent_tables)))
     # Unquoted US, '""' and the short records are malformed and left out.
     assert got == {"CO": 1, "US": 2, "be": 1, "JP": 1, "BE": 1}
+
+
+def test_record_operators(spark):
+    from tally.operators.records import (drop_empty_lines, filter_digits, leading_key, parse_counts,
+                                         reverse_edges, select_field)
+    from tally.sources.text import read_kv
+    edges = spark.createDataFrame([("1", "10"), ("2", "10")], "src string, dst string")
+    assert sorted(rows_of(reverse_edges(edges))) == [("10", "1"), ("10", "2")]
+    lines = spark.createDataFrame([(' 1,2007 ,x\t',), ("3,,",), ("4",), ("",), (None,)], "line string")
+    fields = rows_of(select_field(lines, index=1, on_error="drop"))
+    assert sorted(fields) == [("",), ("2007 ",)]
+    assert rows_of(select_field(lines, index=-1, on_error="drop").where("field = 'x'")) == [("x",)]
+    nums = spark.createDataFrame([("007",), ("7",), ("-3",), (" 4",), ("1" * 19,)], "field string")
+    assert sorted(rows_of(filter_digits(nums, on_error="drop"))) == [(7,), (7,)]
+    with pytest.raises(Exception):
+        rows_of(filter_digits(nums, on_error="fail"))
+    kept = rows_of(drop_empty_lines(lines))
+    assert len(kept) == 3
+    keyed = leading_key(spark.createDataFrame([("a b",), (" c",), ("nospace",)], "line string"), on_error="drop")
+    assert sorted(r[1] for r in rows_of(keyed)) == ["", "a"]
+    counts = spark.createDataFrame([("a", "+9"), ("b", " 5"), ("c", "-2")], "key string, value string")
+    assert sorted(rows_of(parse_counts(counts, on_error="drop"))) == [("a", 9), ("c", -2)]
+
+
+def test_key_value_text_round_trip(spark, tmp_path):
+    from tally.sources.text import read_kv, read_lines, write_kv
+    path = str(tmp_path / "kv")
+    # Made-up irregular key/value lines, including a carriage return inside a value.
+    (tmp_path / "in.txt").write_text("a,b,c\nsolo\n,x\ny,\n\nk,v\rw\n")
+    kv = rows_of(read_kv(spark, str(tmp_path / "in.txt"), sep=","))
+    assert kv == [("a", "b,c"), ("solo", ""), ("", "x"), ("y", ""), ("", ""), ("k", "v\rw")]
+    df = spark.createDataFrame(kv, "key string, value string")
+    write_kv(df, path, "key", "value")
+    back = rows_of(read_lines(spark, path))
+    assert sorted(back) == sorted((f"{k}\t{v}",) for k, v in kv)
