@@ -176,27 +176,15 @@ def with_route(df: DataFrame, sep: str, index: int = 3, start: int = 1, length:
                           F.lit(f"line without a route at field {index}"), on_error)
 
 
-def routed_access_lines(log: DataFrame, sep: str, on_error: str = "fail",
-                        spread: int | None = None) -> DataFrame:
-    """(seq, route, line) of each distinct delivery, one final carriage return removed.
-
-    With ``spread``, rows are hash-distributed by (route, seq mod spread) and
-    deduplicated within that layout: one shuffle serves both the
-    deduplication and a bounded number of files per route.
-    """
+def routed_access_lines(log: DataFrame, sep: str, on_error: str = "fail") -> DataFrame:
+    """(seq, route, line) of each distinct delivery, one final carriage return removed."""
     rows = log.select("seq", strip_final_cr(F.col("line")).alias("line"))
-    rows = with_route(rows, sep, on_error=on_error)
-    if spread:
-        slot = F.pmod(F.col("seq"), F.lit(spread))
-        rows = rows.withColumn("slot", slot).repartition("route", "slot")
-        return rows.dropDuplicates(["route", "slot", "seq"]).drop("slot")
-    return rows.dropDuplicates(["seq"])
+    return with_route(rows, sep, on_error=on_error).dropDuplicates(["seq"])
 
 
-def split_access_log(log: DataFrame, path: str, sep: str, on_error: str = "fail",
-                     spread: int = 4) -> None:
+def split_access_log(log: DataFrame, path: str, sep: str, on_error: str = "fail") -> None:
     """Write every distinct line unchanged under ``path/route=<route>/``."""
-    write_routed(routed_access_lines(log, sep, on_error, spread), path)
+    write_routed(routed_access_lines(log, sep, on_error), path)
 
 
 def split_by_field(spark: SparkSession, tables_dir: str, on_error: str = "drop") -> DataFrame:

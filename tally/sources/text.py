@@ -39,18 +39,18 @@ def write_kv(df: DataFrame, path: str, key: str, value: str, sep: str = "\t") ->
 
 
 def write_routed(df: DataFrame, path: str, route: str = "route", line: str = "line",
-                 files_per_route: int | None = None) -> None:
+                 rebalance: bool = True) -> None:
     """Write each line unchanged under ``path/route=<value>/``.
 
-    Without ``files_per_route`` the write is map-only: each task writes one file
-    per route it holds. With it, lines are first hash-spread over
-    ``files_per_route`` slots per route, bounding the file count to about
-    routes x files_per_route while a hot route still spreads over several tasks.
+    With ``rebalance`` (the default) the rows are first hash-distributed by
+    route under Spark's rebalance hint: adaptive execution splits a route that
+    holds a large share of the data into chunks of the advisory partition size
+    and merges small ones, so each task writes few, evenly sized files. Without
+    it the write is map-only and each task writes one file per route it holds.
     """
     out = df.select(F.col(line).alias("value"), F.col(route).alias("route"))
-    if files_per_route:
-        slot = F.pmod(F.xxhash64(F.col("value")), F.lit(files_per_route))
-        out = out.repartition(F.col("route"), slot)
+    if rebalance:
+        out = out.hint("rebalance", "route")
     out.write.mode("errorifexists").option("lineSep", LINE_SEP).partitionBy("route").text(path)
 
 
