@@ -87,17 +87,28 @@ def start_top_k_clients(spark: SparkSession, source: str, schema, checkpoint: st
                         available_now: bool = False, files_per_batch: int | None = 1) -> list[StreamingQuery]:
     """After every batch, the k busiest clients by exact counts so far.
 
-    State holds every key's full count (complete mode hands the whole table to
-    each batch), so a key that leaves the top k keeps its count and can return.
+    State holds every key's full count; each batch hands over only the keys
+    whose counts changed. Counts never fall, so a key outside the previous top
+    k that did not change cannot enter it: the new top k is the top k of the
+    previous top k and the changed keys, and each batch costs its changes, not
+    the whole key set. A key that leaves the top k keeps its count in state and
+    can return.
     """
     use_disk_state(spark)
     counts = _client_keys(read_arriving(spark, source, schema, files_per_batch)).groupBy("key").count()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        top = top_k_by_count(batch.select("key", F.col("count").alias("n")), "key", k, rank=None)
+        changed = batch.select("key", F.col("count").alias("n"))
+        # Micro-batch ids run from 0 without gaps, and every batch writes its
+        # folder, so batch b - 1 holds the previous top k.
+        if batch_id > 0:
+            previous = (batch.sparkSession.read.schema("key string, n bigint")
+                        .parquet(f"{sink}/batch_id={batch_id - 1}"))
+            changed = changed.unionByName(previous).groupBy("key").agg(F.max("n").alias("n"))
+        top = top_k_by_count(changed, "key", k, rank=None)
         top.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(write)
+    writer = counts.writeStream.outputMode("update").foreachBatch(write)
     return [_start(writer, checkpoint, "top-k-clients", available_now)]
 
 

@@ -88,3 +88,18 @@ def test_hourly_windows_and_late_output(spark, stream_dirs):
     assert windows == [(datetime.datetime(2026, 3, 1, 10), datetime.datetime(2026, 3, 1, 11), 10)]
     diverted = spark.read.parquet(sink + "/diverted").where(F.col("kind") == "late").select("seq").collect()
     assert [r[0] for r in diverted] == [100]
+
+
+def test_top_k_clients_across_restart(spark, stream_dirs, tmp_path):
+    source, checkpoint, sink = stream_dirs
+    schema = spark.createDataFrame([], ACCESS_SCHEMA).schema
+    for batch in BATCHES[:2]:
+        _land(spark, source, batch)
+    S.run_until_done(S.start_top_k_clients(spark, source, schema, checkpoint, sink, k=2, available_now=True))
+    for batch in BATCHES[2:]:
+        _land(spark, source, batch)
+    S.run_until_done(S.start_top_k_clients(spark, source, schema, checkpoint, sink, k=2, available_now=True))
+    folder = write_tables(spark, tmp_path / "tables", {"access_log": (ACCESS_SCHEMA, _all_rows())})
+    expected = rows_of(access_log.top_k_records_rows(spark.read.parquet(f"{folder}/access_log.parquet"), k=2,
+                                                     on_error="drop"))
+    assert rows_of(S.top_k_clients_result(spark, sink)) == expected
