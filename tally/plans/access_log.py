@@ -134,7 +134,7 @@ def utc_hour(ts: Column) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
 
 
-# Top clients by line count, the original way: key = text before the first space.
+# Top clients by line count: key = text before the first space.
 
 def client_keys(log: DataFrame, on_error: str = "fail") -> DataFrame:
     """(seq, key) of each non-empty line; a line without a space is malformed."""

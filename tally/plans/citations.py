@@ -181,7 +181,7 @@ def citation_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/audit")
 
 
-# The original text-based jobs: ids are text, nothing is trimmed.
+# Text-based jobs: ids are text, nothing is trimmed.
 
 def _kv_of_files(lines: DataFrame, suffix: str, sep: str) -> DataFrame:
     text = strip_final_cr(F.col("line"))
@@ -226,7 +226,7 @@ def count_value_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_cited_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """In-degree the original way: tokens of the value after each line's first tab."""
+    """In-degree by tokens: tokens of the value after each line's first tab, ids kept as text."""
     lines = read_table(spark, tables_dir, "citation_lines")
     _, value = split_first(strip_final_cr(F.col("line")), "\t")
     result = materialize(spark, count_value_token_rows(lines.select(value.alias("value")), "value"))

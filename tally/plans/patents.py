@@ -216,7 +216,7 @@ def dangling_citations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return in_degree(edges).join(known, "cited", "left_anti")
 
 
-# The original positional jobs: no quote handling.
+# Positional jobs over raw lines: fields split on every comma, no quote handling.
 
 def field_integers(lines: DataFrame, index: int = 6, on_error: str = "fail") -> DataFrame:
     """The integer of field ``index`` of every stripped line split on ',': (value).

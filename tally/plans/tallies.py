@@ -57,7 +57,7 @@ def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_value_histogram(lines: DataFrame, on_error: str = "fail") -> DataFrame:
-    """Lines per exact count value, the original histogram job: (n, freq)."""
+    """Lines per exact count value, read strictly from key<TAB>count lines: (n, freq)."""
     key, count = split_first(F.col("line"), "\t")
     counts = parse_counts(lines.select(key.alias("key"), count.alias("value")), on_error=on_error)
     return value_histogram(counts, "n")
