@@ -165,10 +165,13 @@ def start_hourly_requests(spark: SparkSession, source: str, schema, checkpoint:
     """
     use_disk_state(spark)
     parsed = _parsed_stream(read_arriving(spark, source, schema, files_per_batch))
-    delay = F.unix_seconds("received_at") - F.unix_seconds("event_time")
+    # Microseconds: received_at carries fractions of a second, so a request
+    # half a second past the limit is late.
+    delay = F.unix_micros("received_at") - F.unix_micros("event_time")
+    limit = LATE_LIMIT_SECONDS * 1_000_000
     good = parsed.where("ok").withColumn("delay", delay)
     delay_text = f"{LATE_LIMIT_SECONDS + skew_allowance_seconds} seconds"
-    windows = (good.where(F.col("delay") <= LATE_LIMIT_SECONDS)
+    windows = (good.where(F.col("delay") <= limit)
                .withWatermark("event_time", delay_text)
                .groupBy(F.window("event_time", "1 hour"))
                .agg(F.count(F.lit(1)).alias("n"))
@@ -177,7 +180,7 @@ def start_hourly_requests(spark: SparkSession, source: str, schema, checkpoint:
     side = parsed.select(
         "seq", "line", "received_at", "event_time",
         F.when(~F.col("ok"), F.lit("quarantine")).otherwise(F.lit("late")).alias("kind"),
-    ).where(~F.col("ok") | (delay > LATE_LIMIT_SECONDS))
+    ).where(~F.col("ok") | (delay > limit))
     diverted = (side.writeStream.outputMode("append").format("parquet").option("path", f"{sink}/diverted")
                 .partitionBy("kind"))
     return [_start(counted, checkpoint, "hourly-windows", available_now),

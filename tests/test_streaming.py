@@ -82,12 +82,14 @@ def test_hourly_windows_and_late_output(spark, stream_dirs):
     schema = spark.createDataFrame([], ACCESS_SCHEMA).schema
     rows = _rows(range(10))
     late = (100, "/var/log/x/a.log", 0, _line("10.0.0.9", 5), datetime.datetime(2026, 3, 1, 17, 0, 0))
-    spark.createDataFrame(rows + [late], ACCESS_SCHEMA).coalesce(1).write.parquet(source)
+    # Six hours and half a second after its event: late by the fraction.
+    just_late = (101, "/var/log/x/a.log", 0, _line("10.0.0.9", 6), datetime.datetime(2026, 3, 1, 16, 6, 0, 500000))
+    spark.createDataFrame(rows + [late, just_late], ACCESS_SCHEMA).coalesce(1).write.parquet(source)
     S.run_until_done(S.start_hourly_requests(spark, source, schema, checkpoint, sink, available_now=True))
     windows = rows_of(S.hourly_requests_result(spark, sink, checkpoint))
     assert windows == [(datetime.datetime(2026, 3, 1, 10), datetime.datetime(2026, 3, 1, 11), 10)]
     diverted = spark.read.parquet(sink + "/diverted").where(F.col("kind") == "late").select("seq").collect()
-    assert [r[0] for r in diverted] == [100]
+    assert sorted(r[0] for r in diverted) == [100, 101]
 
 
 def test_top_k_clients_across_restart(spark, stream_dirs, tmp_path):
