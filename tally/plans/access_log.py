@@ -283,16 +283,25 @@ def top_request_paths(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
     return top_k_by_count(counts, "route", k)
 
 
-def heavy_client_shares(req: DataFrame, threshold: float = 0.01) -> DataFrame:
-    """Clients with at least ``threshold`` of all requests, with their share.
-
-    Counts per client are exact (combined inside each task before the
-    shuffle); the total is a scalar subquery, so no row is collected.
+def heavy_client_shares(req: DataFrame, min_share: float = 0.01, max_share_error: float = 0.001,
+                        tracked: int = 100_000) -> DataFrame:
+    """Clients sending at least ``min_share`` of all requests, with estimated shares.
+
+    One pass with a frequent-items sketch (``approx_top_k``): each task keeps a
+    sketch of at most ``tracked`` items and only the sketches are merged, so no
+    per-client table is shuffled. The sketch's count error is a small fraction
+    of all requests (about 3.5 / ``tracked``), far inside ``max_share_error``.
+    Clients are kept when their estimated share is at least ``min_share``
+    minus half the allowed error, so every client at ``min_share`` is listed
+    and none below ``min_share - max_share_error`` is.
     """
-    total = req.select(F.count(F.lit(1))).scalar()
-    counts = req.groupBy("client").agg(F.count(F.lit(1)).alias("n"))
-    share = (F.col("n") / total).cast("double")
-    return counts.select("client", share.alias("share")).where(F.col("share") >= threshold)
+    room = int(1 / (min_share - max_share_error / 2)) + 1
+    sketch = req.agg(F.count(F.lit(1)).alias("total"),
+                     F.expr(f"approx_top_k(client, {room}, {tracked})").alias("top"))
+    items = sketch.select("total", F.explode("top").alias("t"))
+    share = (F.col("t.count") / F.col("total")).cast("double")
+    return (items.select(F.col("t.item").alias("client"), share.alias("share"))
+            .where(F.col("share") >= min_share - max_share_error / 2))
 
 
 def approx_heavy_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
