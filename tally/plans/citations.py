@@ -150,9 +150,9 @@ def distinct_citation_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_edges(_edges(spark, tables_dir))
 
 
-def file_audit(lines: DataFrame) -> DataFrame:
-    """Per file: separator, line counts by kind and whether line 1 is a header."""
-    classified = classify_citation_lines(lines)
+def audit_counts(classified: DataFrame) -> DataFrame:
+    """Per file: separator, line counts by kind and whether line 1 is a header,
+    from already classified lines (file, line_no, kind)."""
     kind = F.col("kind")
     sep = (F.when(F.col("file").endswith(".txt"), F.lit("comma"))
            .when(F.col("file").endswith(".tsv"), F.lit("tab")))
@@ -170,14 +170,30 @@ def file_audit(lines: DataFrame) -> DataFrame:
         F.coalesce(F.max(F.when(F.col("line_no") == 1, kind == HEADER)), F.lit(False)).alias("header_first")))
 
 
+def file_audit(lines: DataFrame) -> DataFrame:
+    """Per file: separator, line counts by kind and whether line 1 is a header."""
+    return audit_counts(classify_citation_lines(lines))
+
+
+def write_citation_audit(lines: DataFrame, path: str) -> None:
+    """One classification pass for both outputs.
+
+    ``path/lines`` keeps every line's kind (and the text of malformed lines,
+    partition ``kind=malformed`` being the quarantine); ``path/audit`` is
+    aggregated from that table rather than from a second parse.
+    """
+    classified = classify_citation_lines(lines)
+    classified.select("file", "line_no", F.when(F.col("kind") == MALFORMED, F.col("line")).alias("line"),
+                      "kind").write.partitionBy("kind").parquet(f"{path}/lines")
+    typed = lines.sparkSession.read.parquet(f"{path}/lines")
+    audit_counts(typed).write.parquet(f"{path}/audit")
+
+
 def citation_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-file validation summary, written as a table with the quarantine of
     malformed lines beside it; the audit is read back."""
-    lines = read_table(spark, tables_dir, "citation_lines")
     base = fresh_path(spark, "citation-audit")
-    file_audit(lines).write.parquet(f"{base}/audit")
-    (classify_citation_lines(lines).where(F.col("kind") == MALFORMED)
-     .select("file", "line_no", "line").write.parquet(f"{base}/quarantine"))
+    write_citation_audit(read_table(spark, tables_dir, "citation_lines"), base)
     return spark.read.parquet(f"{base}/audit")
 
 
