@@ -242,3 +242,17 @@ def test_key_value_text_round_trip(spark, tmp_path):
     write_kv(df, path, "key", "value")
     back = rows_of(read_lines(spark, path))
     assert sorted(back) == sorted((f"{k}\t{v}",) for k, v in kv)
+
+
+def test_top_k_records_across_files(spark, tmp_path):
+    # Two made-up log files: ten keys of their own three times each, and the
+    # shared key x twice in each. A per-file top ten would miss x.
+    rows, seq = [], 0
+    for file, prefix in (("/var/log/a.log", "a"), ("/var/log/b.log", "b")):
+        lines = [f"{prefix}{i} -" for i in range(10) for _ in range(3)] + ["x -", "x -"]
+        for line in lines:
+            rows.append((seq, file, seq, line, datetime.datetime(2026, 3, 1)))
+            seq += 1
+    folder = write_tables(spark, tmp_path, {"access_log": (ACCESS_SCHEMA, rows)})
+    got = rows_of(access_log.top_k_records(spark, folder))
+    assert got == [("x", 4)] + [(f"a{i}", 3) for i in range(9)]
