@@ -5,7 +5,6 @@ later batch. The log lines are made up for the test."""
 from __future__ import annotations
 
 import datetime
-import os
 
 import pytest
 from pyspark.sql import functions as F
