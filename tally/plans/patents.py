@@ -20,7 +20,7 @@ from tally.operators.aggregate import count_by_key, value_histogram
 from tally.operators.records import filter_digits, select_field
 from tally.operators.topk import largest_k_values, top_k_per_group
 from tally.plans.citations import citation_edges, in_degree
-from tally.session import fresh_path, read_table
+from tally.session import fresh_path, materialize, read_table
 from tally.sources.text import read_routed, write_routed
 
 RECORD_FIELDS = 9
@@ -183,9 +183,14 @@ def citations_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _by_citing_then_cited(edges: DataFrame, patents: DataFrame, attr: str) -> DataFrame:
-    """(citing_attr, cited_attr, n) over edges whose two ends are known patents."""
-    citing = patents.select(F.col("patent_id").alias("citing"), F.col(attr).alias("citing_attr"))
-    cited = patents.select(F.col("patent_id").alias("cited"), F.col(attr).alias("cited_attr"))
+    """(citing_attr, cited_attr, n) over edges whose two ends are known patents.
+
+    The (patent_id, attribute) table feeds both joins; it is computed once
+    into the checkpoint folder instead of parsing the patent lines twice.
+    """
+    attrs = materialize(patents.sparkSession, patents.select("patent_id", F.col(attr).alias("a")))
+    citing = attrs.select(F.col("patent_id").alias("citing"), F.col("a").alias("citing_attr"))
+    cited = attrs.select(F.col("patent_id").alias("cited"), F.col("a").alias("cited_attr"))
     step = (edges.groupBy("citing", "cited").agg(F.count(F.lit(1)).alias("n"))
             .join(citing, "citing")
             .groupBy("citing_attr", "cited").agg(F.sum("n").alias("n")))
