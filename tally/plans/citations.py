@@ -197,6 +197,27 @@ def citation_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/audit")
 
 
+def quarantine_reasons(lines: DataFrame) -> DataFrame:
+    """Malformed citation lines with the first rule each one breaks:
+    'unknown file type', 'null line', 'field count', 'citing id' or 'cited id'."""
+    bad = classify_citation_lines(lines).where(F.col("kind") == MALFORMED)
+    text = strip_final_cr(F.col("line"))
+    comma, tab = F.col("file").endswith(".txt"), F.col("file").endswith(".tsv")
+    fields = F.split(text, F.when(comma, F.lit(",")).otherwise(F.lit("\t")), -1)
+    id_ok = r"\A *[0-9]{1,18} *\z"
+    reason = (F.when(~(comma | tab), F.lit("unknown file type"))
+              .when(F.col("line").isNull(), F.lit("null line"))
+              .when(F.size(fields) != 2, F.lit("field count"))
+              .when(~F.get(fields, 0).rlike(id_ok), F.lit("citing id"))
+              .otherwise(F.lit("cited id")))
+    return bad.select("file", "line_no", "line", reason.alias("reason"))
+
+
+def citation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every malformed citation line, with the rule it breaks."""
+    return quarantine_reasons(read_table(spark, tables_dir, "citation_lines"))
+
+
 # Text-based jobs: ids are text, nothing is trimmed.
 
 def _kv_of_files(lines: DataFrame, suffix: str, sep: str) -> DataFrame:
@@ -400,3 +421,21 @@ r AS (SELECT p, count(*) AS reach2 FROM (SELECT q, p FROM a UNION SELECT q, p FR
 d AS (SELECT p, count(*) AS direct FROM a GROUP BY p)
 SELECT d.p AS patent, direct, reach2 FROM d JOIN r USING (p)
 """
+
+CITATION_QUARANTINE_SQL = f"""
+WITH t AS (
+  SELECT file, line_no, line, regexp_replace(line, '\\r$', '') AS text,
+         CASE WHEN suffix(file, '.txt') THEN ',' WHEN suffix(file, '.tsv') THEN chr(9) END AS sep
+  FROM citation_lines),
+e AS (SELECT file, line_no FROM ({CITATION_EDGES_SQL})),
+m AS (SELECT t.* FROM t LEFT JOIN e USING (file, line_no)
+      WHERE e.file IS NULL AND coalesce(text, 'x') <> ''
+        AND NOT (sep IS NOT NULL AND string_split(text, sep)[1] = '"CITING"'))
+SELECT file, line_no, line,
+  CASE WHEN sep IS NULL THEN 'unknown file type'
+       WHEN line IS NULL THEN 'null line'
+       WHEN len(string_split(text, sep)) <> 2 THEN 'field count'
+       WHEN NOT regexp_full_match(string_split(text, sep)[1], ' *[0-9]{{1,18}} *') THEN 'citing id'
+       ELSE 'cited id' END AS reason
+FROM m
+"""

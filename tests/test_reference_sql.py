@@ -24,6 +24,7 @@ CASES = [
     (citations.count_cited_tokens, citations.COUNT_CITED_TOKENS_SQL, False),
     (citations.citation_chain, citations.CITATION_CHAIN_SQL, False),
     (citations.citation_reach_2hop, citations.CITATION_REACH_2HOP_SQL, False),
+    (citations.citation_quarantine, citations.CITATION_QUARANTINE_SQL, False),
     (access_log.dedupe_access_log, access_log.DEDUPE_ACCESS_LOG_SQL, False),
     (access_log.parse_access_log, access_log.PARSED_REQUESTS_SQL, False),
     (access_log.top_k_records, access_log.TOP_K_RECORDS_SQL, True),
