@@ -53,7 +53,7 @@ def dedupe_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _parse_columns(text: Column) -> list[Column]:
+def request_columns(text: Column) -> list[Column]:
     """Typed request columns of a line already known to match ACCESS_LINE.
 
     With no spaces or quotes inside the simple fields, fixed splits replace a
@@ -94,7 +94,7 @@ def classify_access_lines(log: DataFrame) -> DataFrame:
     rows = unique_deliveries(log, "line", "received_at")
     text = strip_final_cr(F.col("line"))
     matched = F.coalesce(text.rlike(ACCESS_LINE), F.lit(False))
-    parsed = rows.select("seq", "line", "received_at", matched.alias("matched"), *_parse_columns(text))
+    parsed = rows.select("seq", "line", "received_at", matched.alias("matched"), *request_columns(text))
     ok = F.col("matched") & F.col("event_time").isNotNull()
     return parsed.select(*PARSED_COLUMNS, "line", ok.alias("ok"))
 

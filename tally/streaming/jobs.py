@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tally.functions.text import strip_final_cr, words
 from tally.operators.topk import top_k_by_count
-from tally.plans.access_log import ACCESS_LINE, _parse_columns, routed_access_lines
+from tally.plans.access_log import ACCESS_LINE, request_columns, routed_access_lines
 from tally.plans.citations import EDGE, MALFORMED, classify_citation_lines
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,7 +25,7 @@ LATE_LIMIT_SECONDS = 6 * 3600
 
 
 def use_disk_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless the session already chose a store."""
+    """Keep streaming state in RocksDB unless the session chose a store other than the default."""
     if not spark.conf.get(STATE_STORE_KEY, None) or spark.conf.get(STATE_STORE_KEY) == \
             "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider":
         spark.conf.set(STATE_STORE_KEY, ROCKSDB)
@@ -147,7 +147,7 @@ def _parsed_stream(stream: DataFrame) -> DataFrame:
     firsts = stream.select("seq", "line", "received_at").dropDuplicates(["seq"])
     text = strip_final_cr(F.col("line"))
     matched = F.coalesce(text.rlike(ACCESS_LINE), F.lit(False))
-    parsed = firsts.select("seq", "line", "received_at", matched.alias("matched"), *_parse_columns(text))
+    parsed = firsts.select("seq", "line", "received_at", matched.alias("matched"), *request_columns(text))
     ok = F.col("matched") & F.col("event_time").isNotNull()
     return parsed.withColumn("ok", ok)
 
