@@ -256,3 +256,20 @@ def test_top_k_records_across_files(spark, tmp_path):
     folder = write_tables(spark, tmp_path, {"access_log": (ACCESS_SCHEMA, rows)})
     got = rows_of(access_log.top_k_records(spark, folder))
     assert got == [("x", 4)] + [(f"a{i}", 3) for i in range(9)]
+
+
+def test_aggregate_and_sort_operators(spark):
+    from tally.operators.aggregate import concat_by_key, distinct_values, sum_by_key, value_histogram
+    from tally.operators.topk import largest_k_values, merge_top_k, sort_by_key
+    df = spark.createDataFrame([("b", 2), ("a", 10), ("b", 3), ("9", 1), ("10", 1)], "key string, n bigint")
+    assert sorted(rows_of(sum_by_key(df, "key", "n"))) == [("10", 1), ("9", 1), ("a", 10), ("b", 5)]
+    assert sorted(rows_of(distinct_values(df, "n"))) == [(1,), (2,), (3,), (10,)]
+    assert sorted(rows_of(value_histogram(df, "n"))) == [(1, 2), (2, 1), (3, 1), (10, 1)]
+    # Text sorts by bytes: "10" before "9".
+    assert [r[0] for r in rows_of(sort_by_key(df, ["key"]))] == ["10", "9", "a", "b", "b"]
+    assert rows_of(largest_k_values(df, "n", 2)) == [(3,), (10,)]
+    assert rows_of(merge_top_k(df, "key", "n", k=2)) == [(1, "a", 10), (2, "b", 5)]
+    kv = spark.createDataFrame([("x", "b"), ("x", ""), ("x", "a"), ("y", "")], "k string, v string")
+    assert sorted(rows_of(concat_by_key(kv, "k", "v", "joined"))) == [("x", "a,b"), ("y", "")]
+    with pytest.raises(ValueError):
+        largest_k_values(df, "n", 0)
