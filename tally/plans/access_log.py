@@ -264,6 +264,15 @@ def top_k_clients_per_day(spark: SparkSession, tables_dir: str, k: int = 3) -> D
     return ranked.select("day", "rank", "client", "n")
 
 
+def top_k_clients_per_hour(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """Per UTC hour of event time, the k clients with most requests, ties by client bytes."""
+    require_positive_k(k)
+    req = _requests(spark, tables_dir)
+    counts = req.groupBy(utc_hour(F.col("event_time")).alias("hour"), "client").agg(F.count(F.lit(1)).alias("n"))
+    ranked = top_k_per_group(counts, "hour", [F.col("n").desc(), F.col("client")], k)
+    return ranked.select("hour", "rank", "client", "n")
+
+
 def late_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC event day: requests, late (> 1 hour), early (< 0) and the largest delay."""
     req = _requests(spark, tables_dir)
@@ -447,3 +456,8 @@ SELECT date_trunc('hour', event_time) AS window_start, date_trunc('hour', event_
        count(*) AS n
 FROM ({PARSED_REQUESTS_SQL}) WHERE epoch(received_at) - epoch(event_time) <= 21600 GROUP BY 1, 2
 """
+TOP_K_CLIENTS_PER_HOUR_SQL = f"""
+WITH c AS (SELECT date_trunc('hour', event_time) AS hour, client, count(*) AS n FROM ({PARSED_REQUESTS_SQL}) GROUP BY 1, 2),
+r AS (SELECT hour, CAST(row_number() OVER (PARTITION BY hour ORDER BY n DESC, client) AS INTEGER) AS rank, client, n FROM c)
+SELECT * FROM r WHERE rank <= 3
+"""

@@ -53,7 +53,7 @@ def classify_patent_lines(lines: DataFrame) -> DataFrame:
             .otherwise(F.lit("malformed")))
     claims = F.btrim(at(6), F.lit(" "))
     return staged.select(
-        "file", "line_no", "line", kind.alias("kind"),
+        "file", "line_no", "line", kind.alias("kind"), f.alias("fields"),
         at(0).try_cast("bigint").alias("patent_id"),
         at(1).try_cast("int").alias("grant_year"),
         F.when(at(2).rlike(r"\A[0-9]{4}\z"), at(2).cast("int")).alias("app_year"),
@@ -110,6 +110,23 @@ def parse_patent_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{path}/records")
 
 
+def patent_quarantine_reasons(lines: DataFrame) -> DataFrame:
+    """Malformed patent lines with the first rule each breaks: 'unbalanced quotes',
+    'field count', 'patent id' or 'grant year'."""
+    bad = classify_patent_lines(lines).where(F.col("kind") == "malformed")
+    f = F.col("fields")
+    reason = (F.when(f.isNull(), F.lit("unbalanced quotes"))
+              .when(F.size(f) != RECORD_FIELDS, F.lit("field count"))
+              .when(~F.get(f, 0).rlike(r"\A[0-9]{1,18}\z"), F.lit("patent id"))
+              .otherwise(F.lit("grant year")))
+    return bad.select("file", "line_no", "line", reason.alias("reason"))
+
+
+def patent_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every malformed patent line, with the rule it breaks."""
+    return patent_quarantine_reasons(read_table(spark, tables_dir, "patent_lines"))
+
+
 def _patents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return patent_records(read_table(spark, tables_dir, "patent_lines"))
 
@@ -344,3 +361,18 @@ f AS (SELECT text, string_split(text, ',') AS parts FROM t)
 SELECT substr(parts[4], 2, 2) AS route, text AS line FROM f WHERE len(parts) >= 4 AND length(parts[4]) >= 3
 """
 COUNTRY_ROUTE_COUNTS_SQL = f"SELECT route, count(*) AS n FROM ({SPLIT_BY_COUNTRY_SQL}) GROUP BY route"
+
+PATENT_QUARANTINE_SQL = r"""
+WITH t AS (SELECT file, line_no, line, regexp_replace(line, '\r$', '') AS text FROM patent_lines),
+r AS (SELECT *, regexp_extract_all(',' || text, ',((?:[^,"]|"[^"]*")*)', 1) AS raw FROM t),
+c AS (SELECT *, CASE WHEN list_sum(list_transform(raw, lambda x: length(x) + 1)) = length(text) + 1 THEN
+          list_transform(raw, lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                                        THEN replace(substr(x, 2, length(x) - 2), '""', '"') ELSE x END) END AS f
+      FROM r)
+SELECT file, line_no, line,
+  CASE WHEN f IS NULL THEN 'unbalanced quotes' WHEN len(f) <> 9 THEN 'field count'
+       WHEN NOT regexp_full_match(f[1], '[0-9]{1,18}') THEN 'patent id' ELSE 'grant year' END AS reason
+FROM c
+WHERE text <> '' AND f[1] IS DISTINCT FROM 'PATENT'
+  AND NOT (len(f) = 9 AND regexp_full_match(f[1], '[0-9]{1,18}') AND regexp_full_match(f[2], '[0-9]{4}'))
+"""

@@ -192,6 +192,8 @@ def test_patent_records_latest_wins(spark, patent_tables):
     assert recs[6][6] == 40 and recs[7][3] is None
     conflicts = rows_of(patents.patent_record_conflicts(spark, patent_tables))
     assert conflicts == [(2, 2, 2)]
+    reasons = {(r[0], r[1]): r[3] for r in rows_of(patents.patent_quarantine(spark, patent_tables))}
+    assert reasons == {("/p/a.csv", 6): "field count", ("/p/b.csv", 3): "unbalanced quotes"}
 
 
 def test_attribute_max_k_positional(spark, patent_tables):
