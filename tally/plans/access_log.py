@@ -120,6 +120,18 @@ def parse_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).where(F.col("kind") == "record").select(*PARSED_COLUMNS)
 
 
+def access_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct delivery whose line is not a valid request: (seq, line, reason),
+    reason being 'null line', 'empty line', 'no match' or 'bad date'."""
+    rows = classify_access_lines(read_table(spark, tables_dir, "access_log")).where(~F.col("ok"))
+    line = F.col("line")
+    reason = (F.when(line.isNull(), F.lit("null line"))
+              .when(strip_final_cr(line) == "", F.lit("empty line"))
+              .when(F.coalesce(strip_final_cr(line).rlike(ACCESS_LINE), F.lit(False)), F.lit("bad date"))
+              .otherwise(F.lit("no match")))
+    return rows.select("seq", "line", reason.alias("reason"))
+
+
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed_requests(read_table(spark, tables_dir, "access_log"))
 
@@ -461,3 +473,13 @@ WITH c AS (SELECT date_trunc('hour', event_time) AS hour, client, count(*) AS n
 r AS (SELECT hour, CAST(row_number() OVER (PARTITION BY hour ORDER BY n DESC, client) AS INTEGER) AS rank, client, n FROM c)
 SELECT * FROM r WHERE rank <= 3
 """
+ACCESS_LOG_QUARANTINE_SQL = f"""
+WITH d AS (SELECT DISTINCT seq, line FROM access_log),
+p AS (SELECT seq FROM ({PARSED_REQUESTS_SQL}))
+SELECT d.seq, d.line,
+  CASE WHEN d.line IS NULL THEN 'null line'
+       WHEN regexp_replace(d.line, '\\r$', '') = '' THEN 'empty line'
+       WHEN regexp_full_match(regexp_replace(d.line, '\\r$', ''), '{ACCESS_LINE_GROUPS}') THEN 'bad date'
+       ELSE 'no match' END AS reason
+FROM d LEFT JOIN p ON d.seq = p.seq WHERE p.seq IS NULL
+"""

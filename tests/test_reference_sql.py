@@ -27,6 +27,7 @@ CASES = [
     (citations.citation_quarantine, citations.CITATION_QUARANTINE_SQL, False),
     (patents.patent_quarantine, patents.PATENT_QUARANTINE_SQL, False),
     (access_log.top_k_clients_per_hour, access_log.TOP_K_CLIENTS_PER_HOUR_SQL, False),
+    (access_log.access_log_quarantine, access_log.ACCESS_LOG_QUARANTINE_SQL, False),
     (access_log.dedupe_access_log, access_log.DEDUPE_ACCESS_LOG_SQL, False),
     (access_log.parse_access_log, access_log.PARSED_REQUESTS_SQL, False),
     (access_log.top_k_records, access_log.TOP_K_RECORDS_SQL, True),

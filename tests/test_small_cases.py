@@ -146,6 +146,8 @@ def test_parse_access_log_fields(spark, log_tables):
     assert seq2[1:] == ("192.0.2.9", "bob", t(2026, 3, 1, 8, 30), "GET", "/catalog.html?q=1", 304, None, "-", "Bot/1",
                         t(2026, 3, 1, 12, 0))
     assert rows[3][3] == t(2026, 3, 2, 15, 0) and rows[3][8] is None
+    reasons = {r[0]: r[2] for r in rows_of(access_log.access_log_quarantine(spark, log_tables))}
+    assert reasons == {5: "null line", 6: "empty line", 7: "no match", 8: "no match"}
 
 
 def test_sessions_gap_rule(spark, log_tables):
