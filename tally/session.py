@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "tally",
@@ -35,19 +35,18 @@ def build_session(master: str | None = None, app_name: str = "tally",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The cluster's setting always wins. Only when nothing is configured (a test
+    The cluster's setting always wins. Only when nothing is configured (a run
     on one machine) is a private folder created and registered.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or \
-        spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        configured = tempfile.mkdtemp(prefix="tally-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+    context = spark.sparkContext
+    configured = context.getConf().get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        if not configured:
+            if not context.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+            configured = tempfile.mkdtemp(prefix="tally-checkpoints-")
+        context.setCheckpointDir(configured)
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
@@ -74,3 +73,31 @@ def materialize(spark: SparkSession, df):
     """
     checkpoint_dir(spark)
     return df.checkpoint(eager=True)
+
+
+class Workspace:
+    """Intermediate Parquet tables of one run, in the shared work folder.
+
+    A saved table cuts the lineage of what is read from it, survives lost
+    executors, and is compressed. ``drop`` deletes a table this run has saved
+    and no longer needs.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = fresh_path(spark, name)
+        self.saved: list[tuple[DataFrame, str]] = []
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as a table and return the DataFrame that reads it."""
+        path = f"{self.root}/{name}-{len(self.saved)}"
+        df.write.option("compression", "zstd").parquet(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self.saved.append((table, path))
+        return table
+
+    def drop(self, table: DataFrame) -> None:
+        """Delete a table that ``save`` returned."""
+        path = next(path for saved, path in self.saved if saved is table)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
