@@ -8,7 +8,9 @@ import re
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
+
+from tally.llm.words import map_arrow
 
 #: Paragraphs end at line breaks and sentence ends; long ones are cut every so many words.
 PARAGRAPH = re.compile(r"[^\n.!?]+[\n.!?]*|[\n.!?]+")
@@ -114,15 +116,13 @@ def compare_versions(versions: DataFrame, base: str, others: list[str]) -> DataF
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in versions.schema if f.name in kept), *added])
 
     def over(batches):
-        for whole in batches:
-            for at in range(0, whole.num_rows, 256):
-                batch = whole.slice(at, 256)
-                digests = {name: [paragraph_digests(text or "") for text in batch.column(name).to_pylist()]
-                           for name in texts}
-                columns = [pa.array([Sketch(keys).text() for keys in digests[name]], pa.string()) for name in texts]
-                columns += [pa.array([likeness(a, b) for a, b in zip(digests[base], digests[name])], pa.float64())
-                            for name in others]
-                yield pa.record_batch([*(batch.column(name) for name in kept), *columns],
-                                      [*kept, *(entry.split(" ")[0] for entry in added)])
-
-    return versions.select(*kept, *(F.col(name) for name in texts)).mapInArrow(over, schema)
+        for batch in batches:
+            digests = {name: [paragraph_digests(text or "") for text in batch.column(name).to_pylist()]
+                       for name in texts}
+            columns = [pa.array([Sketch(keys).text() for keys in digests[name]], pa.string()) for name in texts]
+            columns += [pa.array([likeness(a, b) for a, b in zip(digests[base], digests[name])], pa.float64())
+                        for name in others]
+            yield pa.record_batch([*(batch.column(name) for name in kept), *columns],
+                                  [*kept, *(entry.split(" ")[0] for entry in added)])
+
+    return map_arrow(versions.select(*kept, *texts), over, schema)

@@ -12,11 +12,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 SPACE = 32
 WHITE = b"\x20\x09\x0a\x0b\x0c\x0d"
 #: Texts are hashed in stretches of about this many bytes, cut at separators.
 STRETCH = 1 << 16
+BATCH_ROWS = 500
 _RANDOM = np.random.default_rng(7)
 _SYMBOL = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
 _ORDER = _RANDOM.integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
@@ -109,7 +111,19 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     return distinct(mix(total))
 
 
-def map_batches(df, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str):
+def map_arrow(df: DataFrame, over: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+              schema: str) -> DataFrame:
+    """``df.mapInArrow``, with texts in smaller batches than Spark's default of 10,000 rows.
+
+    The setting belongs to the session and stays; one made by the user is kept.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if df.sparkSession.conf.get(setting) == "10000":
+        df.sparkSession.conf.set(setting, str(BATCH_ROWS))
+    return df.mapInArrow(over, schema)
+
+
+def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
     """``df`` with each Arrow batch replaced by what ``function`` makes of it."""
 
     def over(batches):
@@ -118,4 +132,4 @@ def map_batches(df, function: Callable[[pa.RecordBatch], pa.RecordBatch | None],
             if made is not None:
                 yield made
 
-    return df.mapInArrow(over, schema)
+    return map_arrow(df, over, schema)
