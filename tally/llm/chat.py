@@ -50,6 +50,7 @@ def render(turns: list[tuple[str, str]], trained_role: str) -> tuple[str, np.nda
 
 def load_tokenizer(path: str) -> Tokenizer:
     """A byte-level tokenizer that never joins a mark with its surroundings."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
     tokenizer = Tokenizer.from_file(path)
     tokenizer.add_special_tokens([AddedToken(mark, normalized=False, special=True) for mark in MARKS])
     tokenizer.post_processor = processors.ByteLevel(trim_offsets=False)

@@ -11,31 +11,43 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
+from tally.llm.words import folding, map_arrow
 from tally.session import Workspace, read_table
 
 SEQUENCE = 4096
 #: A task remembers the tokens of this many different words before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
+_FOLDED = folding(b"\n")
 
 
 class WordTokenizer:
     """Token ids of texts, each different word being encoded once.
 
-    For tokenizers that never join characters across a space, as those that
-    drop white space. Ids are 32-bit little-endian integers in a byte string.
+    For tokenizers that lower-case, drop white space, and split letters from
+    punctuation. Ids are 32-bit little-endian integers in a byte string.
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
+    def _learn(self, words: list[str]) -> None:
+        for at in range(0, len(words), 5000):
+            part = words[at : at + 5000]
+            for word, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.known[word] = np.array(encoded.ids, "<u4").tobytes()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*split) - self.known.keys())
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(encoded.ids, "<u4").tobytes()
+        split = [text.encode().translate(_FOLDED).decode().split(" ") for text in texts]
+        new = set().union(*split) - self.known.keys()
+        # A word and the full stop or comma after it are encoded apart, so most such words are known already.
+        closed = {word for word in new if word[-1:] in (".", ",") and "a" <= word[-2:-1] <= "z"}
+        self._learn(list((new - closed | {word[:-1] for word in closed} | {".", ","}) - self.known.keys()))
+        for word in closed:
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
@@ -49,18 +61,16 @@ def tokenized(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFra
 
     def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, total = WordTokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
-        for whole in batches:
-            for at in range(0, whole.num_rows, 256):
-                batch = whole.slice(at, 256)
-                ids = [found + end for found in words.encode([t or "" for t in batch.column("text").to_pylist()])]
-                sizes = np.array([len(x) // 4 for x in ids], np.int64)
-                starts = total + np.cumsum(sizes) - sizes
-                total += int(sizes.sum())
-                yield pa.record_batch([batch.column("id"), pa.array(np.full(len(ids), part)), pa.array(starts),
-                                       pa.array(sizes), pa.array(ids, pa.binary())],
-                                      ["id", "part", "start", "tokens", "ids"])
-
-    return documents.mapInArrow(over, "id long, part long, start long, tokens long, ids binary")
+        for batch in batches:
+            ids = [found + end for found in words.encode([text or "" for text in batch.column("text").to_pylist()])]
+            sizes = np.array([len(found) // 4 for found in ids], np.int64)
+            starts = total + np.cumsum(sizes) - sizes
+            total += int(sizes.sum())
+            yield pa.record_batch([batch.column("id"), pa.array(np.full(len(ids), part)), pa.array(starts),
+                                   pa.array(sizes), pa.array(ids, pa.binary())],
+                                  ["id", "part", "start", "tokens", "ids"])
+
+    return map_arrow(documents, over, "id long, part long, start long, tokens long, ids binary")
 
 
 def pack(documents: DataFrame, tokenizer_path: str, end_id: int = 2, length: int = SEQUENCE,
