@@ -9,7 +9,7 @@ arrive at any later point; the RocksDB state store keeps that state on disk.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -152,16 +152,19 @@ def _parsed_stream(stream: DataFrame) -> DataFrame:
     return parsed.withColumn("ok", ok)
 
 
+WINDOW_ROWS = "window_start timestamp, window_end timestamp, n bigint, clock timestamp, batch_id bigint"
+
+
 def start_hourly_requests(spark: SparkSession, source: str, schema, checkpoint: str, sink: str,
-                          skew_allowance_seconds: int = 3600, available_now: bool = False,
-                          files_per_batch: int | None = 1) -> list[StreamingQuery]:
+                          available_now: bool = False, files_per_batch: int | None = 1) -> list[StreamingQuery]:
     """UTC hourly request counts, each window emitted once when final.
 
     A request counts when it arrives at most six hours after its event time;
-    later ones go to ``sink/late`` and never touch a window, and non-matching
-    lines go to ``sink/quarantine``. The watermark trails the largest event
-    time by six hours plus ``skew_allowance_seconds``, so a counted request is
-    never dropped as long as clock skew stays within that allowance.
+    later ones go to ``sink/diverted`` and never touch a window, as do
+    non-matching lines. The state is one count per hour. Lines arrive in order of
+    ``received_at``, so a window is final once that has passed its end by six
+    hours; until then its row waits in ``sink/pending``. Clients' clocks play no
+    part in this, so a line dated in the future closes no window.
     """
     use_disk_state(spark)
     parsed = _parsed_stream(read_arriving(spark, source, schema, files_per_batch))
@@ -169,41 +172,71 @@ def start_hourly_requests(spark: SparkSession, source: str, schema, checkpoint:
     # half a second past the limit is late.
     delay = F.unix_micros("received_at") - F.unix_micros("event_time")
     limit = LATE_LIMIT_SECONDS * 1_000_000
-    good = parsed.where("ok").withColumn("delay", delay)
-    delay_text = f"{LATE_LIMIT_SECONDS + skew_allowance_seconds} seconds"
-    windows = (good.where(F.col("delay") <= limit)
-               .withWatermark("event_time", delay_text)
-               .groupBy(F.window("event_time", "1 hour"))
-               .agg(F.count(F.lit(1)).alias("n"))
-               .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n"))
-    counted = windows.writeStream.outputMode("append").format("parquet").option("path", f"{sink}/windows")
+    windows = (parsed.where("ok").where(delay <= limit).groupBy(F.window("event_time", "1 hour"))
+               .agg(F.count(F.lit(1)).alias("n"), F.max("received_at").alias("clock"))
+               .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n",
+                       "clock"))
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        open_ = changed
+        if batch_id > 0:
+            before = (changed.sparkSession.read.schema(WINDOW_ROWS).parquet(f"{sink}/pending/batch_id={batch_id - 1}")
+                      .drop("batch_id"))
+            open_ = before.unionByName(changed)
+        # Counts only grow, so the larger one is the later one.
+        open_ = open_.groupBy("window_start", "window_end").agg(F.max("n").alias("n"), F.max("clock").alias("clock"))
+        open_ = open_.join(F.broadcast(open_.agg(F.max("clock").alias("now"))))
+        final = F.col("now") > F.col("window_end") + F.expr(f"interval {LATE_LIMIT_SECONDS} seconds")
+        for name, kept in (("windows", final), ("pending", ~final)):
+            (open_.where(kept).select("window_start", "window_end", "n", F.col("now").alias("clock"))
+             .write.mode("overwrite").parquet(f"{sink}/{name}/batch_id={batch_id}"))
+
     side = parsed.select(
         "seq", "line", "received_at", "event_time",
         F.when(~F.col("ok"), F.lit("quarantine")).otherwise(F.lit("late")).alias("kind"),
     ).where(~F.col("ok") | (delay > limit))
     diverted = (side.writeStream.outputMode("append").format("parquet").option("path", f"{sink}/diverted")
                 .partitionBy("kind"))
-    return [_start(counted, checkpoint, "hourly-windows", available_now),
+    return [_start(windows.writeStream.outputMode("update").foreachBatch(write), checkpoint, "hourly-windows",
+                   available_now),
             _start(diverted, checkpoint, "hourly-diverted", available_now)]
 
 
-def start_sessions(spark: SparkSession, source: str, schema, checkpoint: str, sink: str,
-                   watermark_seconds: int = 7 * 3600, available_now: bool = False,
+SESSION_ROWS = "client string, session_start timestamp, session_end timestamp, requests bigint, batch_id bigint"
+
+
+def _merge_sessions(parts: DataFrame) -> DataFrame:
+    """Join stretches (client, session_start, session_end, requests) at most thirty minutes apart."""
+    order = Window.partitionBy("client").orderBy("session_start", "session_end")
+    last = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = last.isNull() | (F.col("session_start") > last + F.expr("interval 30 minutes"))
+    numbered = parts.withColumn("opens", opens.cast("int")).withColumn("number", F.sum("opens").over(
+        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy("client", "number").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("requests").alias("requests")).drop("number")
+
+
+def start_sessions(spark: SparkSession, source: str, schema, checkpoint: str, sink: str, available_now: bool = False,
                    files_per_batch: int | None = 1) -> list[StreamingQuery]:
-    """Client sessions with a thirty-minute gap, each emitted once when closed.
+    """Client sessions with a thirty-minute gap, kept current however late a request arrives.
 
-    Spark's session windows end one gap after the last event; a gap of exactly
-    thirty minutes keeps a session open, so the window gap is thirty minutes
-    plus one microsecond and the reported end is the last event time.
+    Each batch merges its requests into the stored sessions of the clients that
+    sent them, and writes those clients' sessions anew; a late request may extend
+    a session or join two.
     """
     use_disk_state(spark)
     parsed = _parsed_stream(read_arriving(spark, source, schema, files_per_batch)).where("ok")
-    sessions = (parsed.withWatermark("event_time", f"{watermark_seconds} seconds")
-                .groupBy("client", F.session_window("event_time", "1800 seconds 1 microsecond"))
-                .agg(F.count(F.lit(1)).alias("requests"), F.max("event_time").alias("session_end"))
-                .select("client", F.col("session_window.start").alias("session_start"), "session_end",
-                        "requests"))
-    writer = sessions.writeStream.outputMode("append").format("parquet").option("path", sink)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parts = batch.groupBy("client", F.col("event_time").alias("session_start")).agg(
+            F.first("event_time").alias("session_end"), F.count(F.lit(1)).alias("requests"))
+        if batch_id > 0:
+            stored = sessions_result(batch.sparkSession, sink, before=batch_id)
+            parts = parts.unionByName(stored.join(batch.select("client").distinct(), "client", "left_semi"))
+        _merge_sessions(parts).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
+    writer = parsed.select("client", "event_time").writeStream.outputMode("append").foreachBatch(write)
     return [_start(writer, checkpoint, "sessions", available_now)]
 
 
@@ -250,29 +283,19 @@ def run_until_done(queries: list[StreamingQuery]) -> None:
             raise q.exception()
 
 
-def _open_window_state(spark: SparkSession, query_checkpoint: str) -> DataFrame:
-    """Rows of the windowed aggregation's state (windows not yet emitted), read
-    with Spark's state data source from the query's checkpoint."""
-    ops = spark.read.format("state-metadata").load(query_checkpoint)
-    op = ops.where(F.col("operatorName") != "dedupe").select(F.min("operatorId")).first()[0]
-    return spark.read.format("statestore").option("operatorId", op).load(query_checkpoint)
-
-
-def hourly_requests_result(spark: SparkSession, sink: str, checkpoint: str) -> DataFrame:
-    """Windows once the input has ended: those emitted, plus those whose
-    watermark had not yet passed, taken from the checkpointed state."""
-    emitted = spark.read.schema("window_start timestamp, window_end timestamp, n bigint").parquet(f"{sink}/windows")
-    pending = _open_window_state(spark, f"{checkpoint}/hourly-windows").select(
-        F.col("key.window.start").alias("window_start"), F.col("key.window.end").alias("window_end"),
-        F.col("value.count").alias("n"))
-    return emitted.unionByName(pending)
-
-
-def sessions_result(spark: SparkSession, sink: str, checkpoint: str) -> DataFrame:
-    """Sessions once the input has ended: closed ones plus those still open in state."""
-    closed = spark.read.schema(
-        "client string, session_start timestamp, session_end timestamp, requests bigint").parquet(sink)
-    open_ = _open_window_state(spark, f"{checkpoint}/sessions").select(
-        F.col("value.client").alias("client"), F.col("value.session_window.start").alias("session_start"),
-        F.col("value.max").alias("session_end"), F.col("value.count").alias("requests"))
-    return closed.unionByName(open_)
+def hourly_requests_result(spark: SparkSession, sink: str) -> DataFrame:
+    """Windows once the input has ended: those emitted, and those that still waited for late requests."""
+    columns = ("window_start", "window_end", "n")
+    waiting = spark.read.schema(WINDOW_ROWS).parquet(f"{sink}/pending")
+    last = waiting.select(F.max("batch_id")).scalar()
+    emitted = spark.read.schema(WINDOW_ROWS).parquet(f"{sink}/windows")
+    return emitted.select(*columns).unionByName(waiting.where(F.col("batch_id") == last).select(*columns))
+
+
+def sessions_result(spark: SparkSession, sink: str, before: int | None = None) -> DataFrame:
+    """All sessions as of the latest batch, or as they stood before a given one."""
+    rows = spark.read.schema(SESSION_ROWS).parquet(sink)
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
+    latest = rows.groupBy("client").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(latest, ["client", "batch_id"]).select("client", "session_start", "session_end", "requests")

@@ -85,7 +85,7 @@ def test_hourly_windows_and_late_output(spark, stream_dirs):
     just_late = (101, "/var/log/x/a.log", 0, _line("10.0.0.9", 6), datetime.datetime(2026, 3, 1, 16, 6, 0, 500000))
     spark.createDataFrame(rows + [late, just_late], ACCESS_SCHEMA).coalesce(1).write.parquet(source)
     S.run_until_done(S.start_hourly_requests(spark, source, schema, checkpoint, sink, available_now=True))
-    windows = rows_of(S.hourly_requests_result(spark, sink, checkpoint))
+    windows = rows_of(S.hourly_requests_result(spark, sink))
     assert windows == [(datetime.datetime(2026, 3, 1, 10), datetime.datetime(2026, 3, 1, 11), 10)]
     diverted = spark.read.parquet(sink + "/diverted").where(F.col("kind") == "late").select("seq").collect()
     assert sorted(r[0] for r in diverted) == [100, 101]
@@ -104,3 +104,42 @@ def test_top_k_clients_across_restart(spark, stream_dirs, tmp_path):
     expected = rows_of(access_log.top_k_records_rows(spark.read.parquet(f"{folder}/access_log.parquet"), k=2,
                                                      on_error="drop"))
     assert rows_of(S.top_k_clients_result(spark, sink)) == expected
+
+
+def _hours_of_log(fast_clock: bool):
+    """Ten hourly files of ten requests each; one line may be dated two days ahead."""
+    files = []
+    for hour in range(10):
+        rows = []
+        for i in range(10):
+            seq = hour * 10 + i
+            line = f'10.0.0.{i % 3} - - [01/Mar/2026:{hour:02d}:{i * 5:02d}:00 +0000] "GET /a HTTP/1.1" 200 5'
+            rows.append((seq, "/var/log/x/a.log", seq, line, datetime.datetime(2026, 3, 1, hour, i * 5, 30)))
+        files.append(rows)
+    if fast_clock:
+        line = '10.0.0.9 - - [03/Mar/2026:00:00:00 +0000] "GET /a HTTP/1.1" 200 5'
+        files[1].append((1000, "/var/log/x/a.log", 0, line, datetime.datetime(2026, 3, 1, 1, 59, 0)))
+    # A request of the first hour that arrives five hours late.
+    late = '10.0.0.1 - - [01/Mar/2026:00:31:00 +0000] "GET /a HTTP/1.1" 200 5'
+    files[5].append((1001, "/var/log/x/a.log", 0, late, datetime.datetime(2026, 3, 1, 5, 30, 0)))
+    return files
+
+
+@pytest.mark.parametrize("fast_clock", [False, True])
+def test_no_request_is_lost_to_clocks_lateness_or_a_restart(spark, stream_dirs, tmp_path, fast_clock):
+    source, checkpoint, sink = stream_dirs
+    schema = spark.createDataFrame([], ACCESS_SCHEMA).schema
+    files = _hours_of_log(fast_clock)
+    for part in (files[:4], files[4:]):
+        for rows in part:
+            spark.createDataFrame(rows, ACCESS_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        S.run_until_done(S.start_hourly_requests(spark, source, schema, checkpoint, sink + "/hours", available_now=True))
+        S.run_until_done(S.start_sessions(spark, source, schema, checkpoint, sink + "/sessions", available_now=True))
+    folder = write_tables(spark, tmp_path / "tables", {"access_log": (ACCESS_SCHEMA, [r for f in files for r in f])})
+    assert_same_bag(rows_of(S.sessions_result(spark, sink + "/sessions")),
+                    rows_of(access_log.client_sessions(spark, folder)))
+    hourly = rows_of(access_log.hourly_requests(spark, folder))
+    windows = rows_of(S.hourly_requests_result(spark, sink + "/hours"))
+    assert sorted((row[0], row[2]) for row in windows) == sorted((row[0], row[-1]) for row in hourly)
+    emitted = spark.read.parquet(sink + "/hours/windows")
+    assert emitted.count() == emitted.select("window_start").distinct().count() == 3
