@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,19 +37,24 @@ class WordTokenizer:
         for at in range(0, len(words), 5000):
             part = words[at : at + 5000]
             for word, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(encoded.ids, "<u4").tobytes()
+                self.known[word] = struct.pack(f"<{len(encoded)}I", *encoded.ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         split = [text.encode().translate(_FOLDED).decode().split(" ") for text in texts]
-        new = set().union(*split) - self.known.keys()
+        found = [list(map(self.known.get, words)) for words in split]
+        gaps = [[i for i, ids in enumerate(row) if ids is None] for row in found]
+        new = {words[i] for words, places in zip(split, gaps) for i in places}
         # A word and the full stop or comma after it are encoded apart, so most such words are known already.
         closed = {word for word in new if word[-1:] in (".", ",") and "a" <= word[-2:-1] <= "z"}
         self._learn(list((new - closed | {word[:-1] for word in closed} | {".", ","}) - self.known.keys()))
         for word in closed:
             self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        for words, row, places in zip(split, found, gaps):
+            for i in places:
+                row[i] = self.known[words[i]]
+        return [b"".join(row) for row in found]
 
 
 def tokenized(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
