@@ -25,6 +25,7 @@ EXAMPLES = 1000
 END = ""
 #: Chance given to a symbol that no example has at that point.
 UNSEEN = 1e-4
+SLACK = 0.2
 
 
 class Automaton:
@@ -58,6 +59,12 @@ class Automaton:
                       if self.next[a][x] != self.next[b][x]]
         return True
 
+    def _distance(self, a: int, b: int) -> float:
+        """How much the chances of what follows differ between two states."""
+        n, m = sum(self.counts[a].values()), sum(self.counts[b].values())
+        return sum(abs(self.counts[a].get(x, 0) / n - self.counts[b].get(x, 0) / m)
+                   for x in self.counts[a].keys() | self.counts[b].keys())
+
     def _fold(self, into: int, tree: int) -> None:
         """Add the counts of a subtree to a state and those it leads to."""
         stack = [(into, tree)]
@@ -72,7 +79,7 @@ class Automaton:
                     self.next[into][symbol] = child
 
     def merge(self, certainty: float = 0.05) -> Automaton:
-        """Merge each state of the prefix tree with the first settled state it is compatible with."""
+        """Merge each state of the prefix tree with the closest settled state it is compatible with, or settle it."""
         settled = [0]
         while True:
             open_arcs = [(state, symbol, child) for state in settled for symbol, child in self.next[state].items()
@@ -80,11 +87,11 @@ class Automaton:
             if not open_arcs:
                 return self
             state, symbol, child = max(open_arcs, key=lambda arc: (sum(self.counts[arc[2]].values()), -arc[2]))
-            for other in settled:
-                if self._compatible(other, child, certainty):
-                    self.next[state][symbol] = other
-                    self._fold(other, child)
-                    break
+            alike = [other for other in settled if self._compatible(other, child, certainty)]
+            if alike:
+                closest = min(alike, key=lambda other: self._distance(other, child))
+                self.next[state][symbol] = closest
+                self._fold(closest, child)
             else:
                 settled.append(child)
 
@@ -129,8 +136,8 @@ def _scan(batch: pa.RecordBatch) -> pa.RecordBatch:
 def infer_formats(credentials: DataFrame, examples: int = EXAMPLES) -> list[tuple[Automaton, float]]:
     """An automaton for each kind in ``credentials`` (kind, secret), and the likelihood that its strings reach.
 
-    At most ``examples`` different secrets of each kind are used. The limit is
-    what 95% of the secrets reach that were held back from the inference.
+    At most ``examples`` different secrets of each kind are used. The limit is a
+    little under what all the secrets reach that were held back from the inference.
     """
     formats = []
     for kind in KINDS:
@@ -141,8 +148,7 @@ def infer_formats(credentials: DataFrame, examples: int = EXAMPLES) -> list[tupl
             continue
         held_back, used = secrets[::5], [s for i, s in enumerate(secrets) if i % 5]
         automaton = Automaton(used).merge()
-        reached = sorted(automaton.log_likelihood(secret) for secret in held_back)
-        formats.append((automaton, reached[len(reached) // 20]))
+        formats.append((automaton, min(map(automaton.log_likelihood, held_back)) - SLACK))
     return formats
 
 
