@@ -18,7 +18,7 @@ SPACE = 32
 WHITE = b"\x20\x09\x0a\x0b\x0c\x0d"
 #: Texts are hashed in stretches of about this many bytes, cut at separators.
 STRETCH = 1 << 16
-BATCH_ROWS = 500
+BATCH_ROWS = 100
 _RANDOM = np.random.default_rng(7)
 _SYMBOL = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
 _ORDER = _RANDOM.integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
