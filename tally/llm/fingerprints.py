@@ -29,7 +29,7 @@ def paragraph_digests(text: str) -> np.ndarray:
         for at in range(0, len(words), LONGEST_WORDS):
             part = " ".join(words[at : at + LONGEST_WORDS])
             seen[part] = seen.get(part, 0) + 1
-            digests.append(xxhash.xxh3_64_intdigest(part.encode(), seen[part]))
+            digests.append(xxhash.xxh3_64_intdigest(f"{seen[part]} {part}".encode()))
     return np.array(digests, np.uint64)
 
 

@@ -162,3 +162,8 @@ def test_differences_are_recovered_whatever_their_number():
                                  lambda d: fingerprints.compare_versions(d, "text", ["source"])])
 def test_empty_tables_give_no_rows(documents, job):
     assert job(documents.where(F.lit(False))).count() == 0
+
+
+def test_repeated_short_paragraphs_have_digests_of_their_own():
+    text = "\n".join(f"{chr(97 + i % 26)}." for i in range(2000))
+    assert len(set(fingerprints.paragraph_digests(text).tolist())) == len(fingerprints.paragraph_digests(text))
