@@ -82,11 +82,12 @@ def repeated_lines(documents: DataFrame, work: Workspace, id_col: str = "doc_id"
     def similar(pairs: DataFrame) -> DataFrame:
         pairs = work.save(pairs.select(F.col("a.content").alias("a"), F.col("b.content").alias("b")).distinct(), "pairs")
         located = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct().join(contents, "content")
-        located = work.save(located.select("content", "first.id", "first.line"), "located")
-        holding = work.save(located.select("id").distinct(), "holding")
-        text = F.lower(F.get(F.split("text", "\n"), F.col("line").cast("int")))
-        read = work.save(texts.join(holding, "id", "left_semi").join(located, "id").select("content", text.alias("said")),
-                         "read")
+        wanted = work.save(located.groupBy("first.id").agg(F.collect_list(F.struct(
+            "content", F.col("first.line").cast("int").alias("line"))).alias("wanted")), "wanted")
+        # Each text is split once for all its lines that are wanted.
+        said = F.transform(F.array(F.split("text", "\n")), lambda own: F.transform("wanted", lambda w: F.struct(
+            w["content"].alias("content"), F.lower(F.get(own, w["line"])).alias("said"))))[0]
+        read = work.save(texts.join(wanted.hint("shuffle_hash"), "id").select(F.inline(said)), "read")
         for side in "ab":
             pairs = pairs.join(read.select(F.col("content").alias(side), F.col("said").alias(f"said_{side}")), side)
         most = F.floor(F.greatest(F.char_length("said_a"), F.char_length("said_b")) * (1 - LEAST_SIMILARITY))
