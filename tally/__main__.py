@@ -42,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     run.add_argument("--show", type=int, default=20)
+    run.add_argument("--on-error", choices=["fail", "drop"], help="what jobs that can do both do with malformed lines")
     run.add_argument("--master")
     args = parser.parse_args(argv)
 
@@ -56,7 +57,8 @@ def main(argv: list[str] | None = None) -> int:
         return 2
     from tally.session import build_session
     spark = build_session(args.master)
-    result = catalogue[args.job](spark, args.tables_dir)
+    options = {"on_error": args.on_error} if args.on_error else {}
+    result = catalogue[args.job](spark, args.tables_dir, **options)
     if args.out:
         result.write.mode("errorifexists").format(args.format).save(args.out)
     else:

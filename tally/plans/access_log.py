@@ -17,7 +17,7 @@ from tally.functions.text import slice_chars, strip_final_cr
 from tally.operators.aggregate import count_by_key
 from tally.operators.records import drop_empty_lines, leading_key
 from tally.operators.topk import top_k_by_count, top_k_per_group
-from tally.session import fresh_path, materialize, read_table
+from tally.session import fresh_path, materialize, read_table, write_table
 from tally.sources.text import read_routed, write_kv, write_routed
 
 # One access line: client ident user [dd/MMM/yyyy:HH:mm:ss +hhmm] "method path
@@ -48,9 +48,8 @@ def dedupe_access_log_rows(log: DataFrame) -> DataFrame:
 
 def dedupe_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove redelivered rows; the result is written as a table and read back."""
-    path = fresh_path(spark, "access-log-deduped")
-    dedupe_access_log_rows(read_table(spark, tables_dir, "access_log")).write.parquet(path)
-    return spark.read.parquet(path)
+    rows = dedupe_access_log_rows(read_table(spark, tables_dir, "access_log"))
+    return write_table(rows, fresh_path(spark, "access-log-deduped"))
 
 
 def request_columns(text: Column) -> list[Column]:
@@ -85,39 +84,46 @@ PARSED_COLUMNS = ["seq", "client", "auth_user", "event_time", "method", "path",
                   "bytes", "referer", "agent", "received_at"]
 
 
+def _validated_lines(log: DataFrame) -> DataFrame:
+    """Parsed columns of every row, redelivered ones included, plus ``line`` and ``ok``."""
+    text = strip_final_cr(F.col("line"))
+    matched = F.coalesce(text.rlike(ACCESS_LINE), F.lit(False))
+    parsed = log.select("seq", "line", "received_at", matched.alias("matched"), *request_columns(text))
+    ok = F.col("matched") & F.col("event_time").isNotNull()
+    return parsed.select(*PARSED_COLUMNS, "line", ok.alias("ok"))
+
+
 def classify_access_lines(log: DataFrame) -> DataFrame:
-    """Deduplicate by seq and validate: parsed columns plus ``line`` and ``ok``.
+    """Validate and deduplicate by seq: parsed columns plus ``line`` and ``ok``.
 
     Null, empty and non-matching lines (and impossible calendar dates) have
     ``ok`` false and keep their text for the quarantine.
     """
-    rows = unique_deliveries(log, "line", "received_at")
-    text = strip_final_cr(F.col("line"))
-    matched = F.coalesce(text.rlike(ACCESS_LINE), F.lit(False))
-    parsed = rows.select("seq", "line", "received_at", matched.alias("matched"), *request_columns(text))
-    ok = F.col("matched") & F.col("event_time").isNotNull()
-    return parsed.select(*PARSED_COLUMNS, "line", ok.alias("ok"))
+    return _validated_lines(log).dropDuplicates(["seq"])
 
 
 def parsed_requests(log: DataFrame) -> DataFrame:
-    """The valid typed request records of an access log."""
-    return classify_access_lines(log).where("ok").select(*PARSED_COLUMNS)
+    """The valid typed request records of an access log, one per seq.
+
+    Lines are parsed before copies are removed, so only the columns that a
+    report uses are shuffled, not the text of the lines.
+    """
+    return _validated_lines(log).where("ok").select(*PARSED_COLUMNS).dropDuplicates(["seq"])
 
 
-def write_parsed_access_log(log: DataFrame, path: str) -> None:
+def write_parsed_access_log(log: DataFrame, path: str) -> DataFrame:
     """One validation pass, one write: ``kind=record`` holds the typed records,
     ``kind=quarantine`` the seq and text of null, empty and non-matching lines."""
     classified = classify_access_lines(log)
     kind = F.when(F.col("ok"), F.lit("record")).otherwise(F.lit("quarantine"))
     out = classified.select(*PARSED_COLUMNS, F.when(~F.col("ok"), F.col("line")).alias("line"), kind.alias("kind"))
-    out.write.partitionBy("kind").parquet(path)
+    return write_table(out, path, "kind")
 
 
 def parse_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed request records, written with their quarantine and read back."""
-    path = fresh_path(spark, "access-log-parsed")
-    write_parsed_access_log(read_table(spark, tables_dir, "access_log"), path)
-    return spark.read.parquet(path).where(F.col("kind") == "record").select(*PARSED_COLUMNS)
+    written = write_parsed_access_log(read_table(spark, tables_dir, "access_log"), fresh_path(spark, "access-log-parsed"))
+    return written.where(F.col("kind") == "record").select(*PARSED_COLUMNS)
 
 
 def access_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,10 +170,10 @@ def top_k_records_rows(log: DataFrame, k: int = 10, on_error: str = "fail") -> D
     return top_k_by_count(client_line_counts(log, on_error), "key", k, rank=None)
 
 
-def top_k_records(spark: SparkSession, tables_dir: str, k: int = 10, on_error: str = "drop") -> DataFrame:
+def top_k_records(spark: SparkSession, tables_dir: str, k: int = 10, on_error: str = "fail", out: str | None = None) -> DataFrame:
     """Ten busiest clients, written as key<TAB>n text and returned in rank order."""
     result = materialize(spark, top_k_records_rows(read_table(spark, tables_dir, "access_log"), k, on_error))
-    write_kv(result.coalesce(1), fresh_path(spark, "top-k-records"), "key", "n")
+    write_kv(result.coalesce(1), out or fresh_path(spark, "top-k-records"), "key", "n")
     return result.orderBy(F.col("n").desc(), F.col("key"))
 
 
@@ -199,14 +205,14 @@ def split_access_log(log: DataFrame, path: str, sep: str, on_error: str = "fail"
     write_routed(routed_access_lines(log, sep, on_error), path)
 
 
-def split_by_field(spark: SparkSession, tables_dir: str, on_error: str = "drop") -> DataFrame:
+def split_by_field(spark: SparkSession, tables_dir: str, on_error: str = "fail") -> DataFrame:
     """Split on '/': route = 11 characters of the fourth field; the written lines read back."""
     path = fresh_path(spark, "split-by-field")
     split_access_log(read_table(spark, tables_dir, "access_log"), path, "/", on_error)
     return read_routed(spark, path)
 
 
-def split_by_day(spark: SparkSession, tables_dir: str, on_error: str = "drop") -> DataFrame:
+def split_by_day(spark: SparkSession, tables_dir: str, on_error: str = "fail") -> DataFrame:
     """Split on ' ': route = the local day dd/MMM/yyyy; the written lines read back."""
     path = fresh_path(spark, "split-by-day")
     split_access_log(read_table(spark, tables_dir, "access_log"), path, " ", on_error)

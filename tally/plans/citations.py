@@ -13,7 +13,7 @@ from tally.functions.text import split_first, strip_final_cr, tokens
 from tally.operators.aggregate import concat_by_key, count_by_key, sorted_value_list, value_histogram
 from tally.operators.records import reverse_edges
 from tally.operators.topk import top_k_by_count
-from tally.session import fresh_path, materialize, read_table
+from tally.session import fresh_path, materialize, read_table, write_table
 from tally.sources.text import write_kv
 
 
@@ -65,7 +65,7 @@ def citation_edges(lines: DataFrame) -> DataFrame:
             .select("file", "line_no", "citing", "cited"))
 
 
-def write_citation_edges(lines: DataFrame, path: str) -> None:
+def write_citation_edges(lines: DataFrame, path: str) -> DataFrame:
     """Validate once and write one table partitioned by ``kind``.
 
     ``kind=edge`` holds the typed edges (file, line_no, citing, cited);
@@ -75,15 +75,13 @@ def write_citation_edges(lines: DataFrame, path: str) -> None:
     classified = classify_citation_lines(lines).where(F.col("kind").isin(EDGE, MALFORMED))
     out = classified.select("file", "line_no", "citing", "cited",
                             F.when(F.col("kind") == MALFORMED, F.col("line")).alias("line"), "kind")
-    out.write.mode("errorifexists").partitionBy("kind").parquet(path)
+    return write_table(out, path, "kind")
 
 
 def parse_citation_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed edges of all citation files, written with their quarantine, read back."""
-    path = fresh_path(spark, "citation-edges")
-    write_citation_edges(read_table(spark, tables_dir, "citation_lines"), path)
-    return (spark.read.parquet(path).where(F.col("kind") == EDGE)
-            .select("file", "line_no", "citing", "cited"))
+    written = write_citation_edges(read_table(spark, tables_dir, "citation_lines"), fresh_path(spark, "citation-edges"))
+    return written.where(F.col("kind") == EDGE).select("file", "line_no", "citing", "cited")
 
 
 def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,7 +173,7 @@ def file_audit(lines: DataFrame) -> DataFrame:
     return audit_counts(classify_citation_lines(lines))
 
 
-def write_citation_audit(lines: DataFrame, path: str) -> None:
+def write_citation_audit(lines: DataFrame, path: str) -> DataFrame:
     """One classification pass for both outputs.
 
     ``path/lines`` keeps every line's kind (and the text of malformed lines,
@@ -183,18 +181,15 @@ def write_citation_audit(lines: DataFrame, path: str) -> None:
     aggregated from that table rather than from a second parse.
     """
     classified = classify_citation_lines(lines)
-    classified.select("file", "line_no", F.when(F.col("kind") == MALFORMED, F.col("line")).alias("line"),
-                      "kind").write.partitionBy("kind").parquet(f"{path}/lines")
-    typed = lines.sparkSession.read.parquet(f"{path}/lines")
-    audit_counts(typed).write.parquet(f"{path}/audit")
+    typed = write_table(classified.select(
+        "file", "line_no", F.when(F.col("kind") == MALFORMED, F.col("line")).alias("line"), "kind"), f"{path}/lines", "kind")
+    return write_table(audit_counts(typed), f"{path}/audit")
 
 
 def citation_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-file validation summary, written as a table with the quarantine of
     malformed lines beside it; the audit is read back."""
-    base = fresh_path(spark, "citation-audit")
-    write_citation_audit(read_table(spark, tables_dir, "citation_lines"), base)
-    return spark.read.parquet(f"{base}/audit")
+    return write_citation_audit(read_table(spark, tables_dir, "citation_lines"), fresh_path(spark, "citation-audit"))
 
 
 def quarantine_reasons(lines: DataFrame) -> DataFrame:
@@ -241,16 +236,16 @@ def count_value_token_rows(kv: DataFrame, value: str) -> DataFrame:
     return count_by_key(kv.select(F.explode(tokens(F.col(value))).alias("token")), "token")
 
 
-def invert_citations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def invert_citations(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Reverse adjacency lists of the comma-separated files, written as
     dst<TAB>srcs text and returned."""
     lines = read_table(spark, tables_dir, "citation_lines")
     result = materialize(spark, invert_edges(_kv_of_files(lines, ".txt", ",")))
-    write_kv(result, fresh_path(spark, "invert-citations"), "dst", "srcs")
+    write_kv(result, out or fresh_path(spark, "invert-citations"), "dst", "srcs")
     return result
 
 
-def count_value_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+def count_value_tokens(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Token counts of the inverted lists' values: the out-degree per citing text.
 
     Tokenizing the joined lists gives the same bag of tokens as tokenizing each
@@ -258,16 +253,16 @@ def count_value_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lines = read_table(spark, tables_dir, "citation_lines")
     result = materialize(spark, count_value_token_rows(_kv_of_files(lines, ".txt", ","), "key"))
-    write_kv(result, fresh_path(spark, "count-value-tokens"), "token", "n")
+    write_kv(result, out or fresh_path(spark, "count-value-tokens"), "token", "n")
     return result
 
 
-def count_cited_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+def count_cited_tokens(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """In-degree by tokens: tokens of the value after each line's first tab, ids kept as text."""
     lines = read_table(spark, tables_dir, "citation_lines")
     _, value = split_first(strip_final_cr(F.col("line")), "\t")
     result = materialize(spark, count_value_token_rows(lines.select(value.alias("value")), "value"))
-    write_kv(result, fresh_path(spark, "count-cited-tokens"), "token", "n")
+    write_kv(result, out or fresh_path(spark, "count-cited-tokens"), "token", "n")
     return result
 
 
@@ -281,11 +276,11 @@ def citation_chain_rows(lines: DataFrame) -> DataFrame:
     return value_histogram(count_value_token_rows(kv, "key"), "n")
 
 
-def citation_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
+def citation_chain(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Out-degree distribution of the tab-separated citation files, written as
     n<TAB>freq text in one final folder with no intermediate folders."""
     result = materialize(spark, citation_chain_rows(read_table(spark, tables_dir, "citation_lines")))
-    write_kv(result, fresh_path(spark, "citation-chain"), "n", "freq")
+    write_kv(result, out or fresh_path(spark, "citation-chain"), "n", "freq")
     return result
 
 

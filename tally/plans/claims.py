@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tally.functions.text import tokens, words
 from tally.operators.aggregate import count_by_key
 from tally.operators.topk import top_k_by_count
-from tally.session import fresh_path, materialize, read_table
+from tally.session import fresh_path, materialize, read_table, write_table
 from tally.sources.text import write_kv
 
 
@@ -38,10 +38,10 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "claim_text")
 
 
-def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def word_count(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Case-insensitive word frequencies, written as word<TAB>n text and returned."""
     result = materialize(spark, word_counts(_lines(spark, tables_dir)))
-    write_kv(result, fresh_path(spark, "word-count"), "word", "n")
+    write_kv(result, out or fresh_path(spark, "word-count"), "word", "n")
     return result
 
 
@@ -75,9 +75,7 @@ def inverted_index(lines: DataFrame) -> DataFrame:
 
 def word_inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The inverted index, written as a table and read back."""
-    path = fresh_path(spark, "word-inverted-index")
-    inverted_index(_lines(spark, tables_dir)).write.parquet(path)
-    return spark.read.parquet(path)
+    return write_table(inverted_index(_lines(spark, tables_dir)), fresh_path(spark, "word-inverted-index"))
 
 
 def distinct_word_total(spark: SparkSession, tables_dir: str) -> DataFrame:

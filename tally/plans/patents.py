@@ -20,7 +20,7 @@ from tally.operators.aggregate import count_by_key, value_histogram
 from tally.operators.records import filter_digits, select_field
 from tally.operators.topk import largest_k_values, top_k_per_group
 from tally.plans.citations import citation_edges, in_degree
-from tally.session import fresh_path, materialize, read_table
+from tally.session import fresh_path, materialize, read_table, write_table
 from tally.sources.text import read_routed, write_routed
 
 RECORD_FIELDS = 9
@@ -87,7 +87,7 @@ def patent_records(lines: DataFrame) -> DataFrame:
     return current_records(patent_record_rows(lines))
 
 
-def write_patent_records(lines: DataFrame, path: str) -> None:
+def write_patent_records(lines: DataFrame, path: str) -> DataFrame:
     """Validate once, then write the current records.
 
     ``path/lines`` holds every well-formed record (``kind=record``) and the
@@ -98,16 +98,13 @@ def write_patent_records(lines: DataFrame, path: str) -> None:
     classified = classify_patent_lines(lines).where(F.col("kind").isin("record", "malformed"))
     out = classified.select("file", "line_no", *RECORD_COLUMNS,
                             F.when(F.col("kind") == "malformed", F.col("line")).alias("line"), "kind")
-    out.write.partitionBy("kind").parquet(f"{path}/lines")
-    typed = lines.sparkSession.read.parquet(f"{path}/lines").where(F.col("kind") == "record")
-    current_records(typed.select("file", "line_no", *RECORD_COLUMNS)).write.parquet(f"{path}/records")
+    typed = write_table(out, f"{path}/lines", "kind").where(F.col("kind") == "record")
+    return write_table(current_records(typed.select("file", "line_no", *RECORD_COLUMNS)), f"{path}/records")
 
 
 def parse_patent_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current patent records, written with the quarantine and read back."""
-    path = fresh_path(spark, "patent-records")
-    write_patent_records(read_table(spark, tables_dir, "patent_lines"), path)
-    return spark.read.parquet(f"{path}/records")
+    return write_patent_records(read_table(spark, tables_dir, "patent_lines"), fresh_path(spark, "patent-records"))
 
 
 def patent_quarantine_reasons(lines: DataFrame) -> DataFrame:
@@ -257,7 +254,7 @@ def attribute_max_k_rows(lines: DataFrame, index: int = 6, k: int = 10, on_error
 
 
 def attribute_max_k(spark: SparkSession, tables_dir: str, index: int = 6, k: int = 10,
-                    on_error: str = "drop") -> DataFrame:
+                    on_error: str = "fail") -> DataFrame:
     """The ten largest distinct claim counts found in the claims field."""
     return attribute_max_k_rows(read_table(spark, tables_dir, "patent_lines"), index, k, on_error)
 
@@ -272,7 +269,7 @@ def with_country_route(lines: DataFrame, index: int = 3, on_error: str = "fail")
                           F.lit(f"record without a quoted two-letter field {index}"), on_error)
 
 
-def split_by_country(spark: SparkSession, tables_dir: str, on_error: str = "drop") -> DataFrame:
+def split_by_country(spark: SparkSession, tables_dir: str, on_error: str = "fail") -> DataFrame:
     """Copy every record line under a folder per two-letter country; read back."""
     path = fresh_path(spark, "split-by-country")
     write_routed(with_country_route(read_table(spark, tables_dir, "patent_lines"), on_error=on_error), path)

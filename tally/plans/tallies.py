@@ -13,7 +13,7 @@ from tally.functions.text import SIGNED, signed_long, split_first
 from tally.operators.aggregate import sum_by_key, value_histogram
 from tally.operators.records import parse_counts
 from tally.operators.topk import merge_top_k
-from tally.session import fresh_path, materialize, read_table
+from tally.session import fresh_path, materialize, read_table, write_table
 from tally.sources.text import write_kv
 
 
@@ -35,21 +35,19 @@ def count_rows(lines: DataFrame) -> DataFrame:
             .select("shard", "line_no", "key", "n"))
 
 
-def write_count_lines(lines: DataFrame, path: str) -> None:
+def write_count_lines(lines: DataFrame, path: str) -> DataFrame:
     """One pass, one write: ``kind=count`` typed rows, ``kind=quarantine`` lines with a reason."""
     c = classify_count_lines(lines)
     kind = F.when(F.col("reason").isNull(), F.lit("count")).otherwise(F.lit("quarantine"))
     is_bad = F.col("reason").isNotNull()
-    c.select("shard", "line_no", "key", "n", F.when(is_bad, F.col("line")).alias("line"), "reason",
-             kind.alias("kind")).write.partitionBy("kind").parquet(path)
+    return write_table(c.select("shard", "line_no", "key", "n", F.when(is_bad, F.col("line")).alias("line"), "reason",
+                                kind.alias("kind")), path, "kind")
 
 
 def parse_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed partial counts, written with the quarantine and read back."""
-    path = fresh_path(spark, "count-lines")
-    write_count_lines(read_table(spark, tables_dir, "tally_lines"), path)
-    return (spark.read.parquet(path).where(F.col("kind") == "count")
-            .select("shard", "line_no", "key", "n"))
+    written = write_count_lines(read_table(spark, tables_dir, "tally_lines"), fresh_path(spark, "count-lines"))
+    return written.where(F.col("kind") == "count").select("shard", "line_no", "key", "n")
 
 
 def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,10 +61,10 @@ def count_value_histogram(lines: DataFrame, on_error: str = "fail") -> DataFrame
     return value_histogram(counts, "n")
 
 
-def citation_histogram(spark: SparkSession, tables_dir: str, on_error: str = "drop") -> DataFrame:
+def citation_histogram(spark: SparkSession, tables_dir: str, on_error: str = "fail", out: str | None = None) -> DataFrame:
     """Count-value histogram, written as n<TAB>freq text and returned."""
     result = materialize(spark, count_value_histogram(read_table(spark, tables_dir, "tally_lines"), on_error))
-    write_kv(result, fresh_path(spark, "citation-histogram"), "n", "freq")
+    write_kv(result, out or fresh_path(spark, "citation-histogram"), "n", "freq")
     return result
 
 

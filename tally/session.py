@@ -64,6 +64,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str):
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table and return the DataFrame that reads it.
+
+    It is read with the schema it was written with, so a table without rows reads as one.
+    """
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(spark: SparkSession, df):
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 

@@ -55,6 +55,9 @@ def write_routed(df: DataFrame, path: str, route: str = "route", line: str = "li
 
 
 def read_routed(spark: SparkSession, path: str) -> DataFrame:
-    """Read a routed folder back: (route, line), route kept as text."""
+    """Read a routed folder back: (route, line), route kept as text; without any route there are no rows."""
+    written = spark.read.text(path)
+    if "route" not in written.columns:
+        return written.select(F.lit(None).cast("string").alias("route"), F.col("value").alias("line"))
     return (spark.read.schema("value string, route string").option("lineSep", LINE_SEP)
             .text(path).select("route", F.col("value").alias("line")))

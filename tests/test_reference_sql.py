@@ -3,6 +3,8 @@ at sf0.01 (in order, for the ranked jobs)."""
 
 from __future__ import annotations
 
+import inspect
+
 import pytest
 
 from tally.plans import access_log, citations, claims, patents, tallies
@@ -70,9 +72,15 @@ CASES = [
 ]
 
 
+def result_rows(job, spark, tables_dir):
+    """Rows of a job; the tables have malformed lines, which jobs with a choice are told to drop."""
+    options = {"on_error": "drop"} if "on_error" in inspect.signature(job).parameters else {}
+    return rows_of(job(spark, tables_dir, **options))
+
+
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, sf001, job, sql, ordered):
-    got = rows_of(job(spark, sf001))
+    got = result_rows(job, spark, sf001)
     expected = sql_rows(sf001, sql)
     if ordered:
         assert got == expected
@@ -84,7 +92,7 @@ def test_job_matches_reference_sql(spark, sf001, job, sql, ordered):
 def test_job_matches_reference_sql_on_odd_rows(spark, job, sql, ordered):
     import os
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    got = rows_of(job(spark, odd))
+    got = result_rows(job, spark, odd)
     expected = sql_rows(odd, sql)
     if ordered:
         assert got == expected

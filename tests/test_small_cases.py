@@ -93,7 +93,7 @@ def test_count_lines_strict_parse_and_merge(spark, text_tables):
     merged = dict(rows_of(tallies.merge_partial_counts(spark, text_tables)))
     assert merged == {"a": 11, "b": 10, "c": 2, "a ": -1, "": 3}
     assert rows_of(tallies.merge_top_k_counts(spark, text_tables, k=2)) == [(1, "a", 11), (2, "b", 10)]
-    hist = dict(rows_of(tallies.citation_histogram(spark, text_tables)))
+    hist = dict(rows_of(tallies.citation_histogram(spark, text_tables, on_error="drop")))
     assert hist == {2: 2, 10: 1, 9: 1, -1: 1, 3: 1}
 
 
@@ -133,7 +133,7 @@ def log_tables(spark, tmp_path):
 
 
 def test_top_k_records_counts_each_seq_once(spark, log_tables):
-    got = rows_of(access_log.top_k_records(spark, log_tables, k=3))
+    got = rows_of(access_log.top_k_records(spark, log_tables, k=3, on_error="drop"))
     assert got == [("192.0.2.1", 5), ("", 1), ("192.0.2.10", 1)]
     with pytest.raises(Exception):
         rows_of(access_log.top_k_records(spark, log_tables, k=3, on_error="fail"))
@@ -164,7 +164,7 @@ def test_routes_of_both_splits(spark, log_tables):
     assert slash == {"atalog.html": 4, "ontact.html": 1}
     days = dict(rows_of(access_log.daily_request_counts(spark, log_tables)))
     assert days == {"01/Mar/2026": 6, "02/Mar/2026": 1}
-    written = rows_of(access_log.split_by_day(spark, log_tables))
+    written = rows_of(access_log.split_by_day(spark, log_tables, on_error="drop"))
     assert sorted(r[0] for r in written) == sorted(["01/Mar/2026"] * 6 + ["02/Mar/2026"])
     assert all(not line.endswith("\r") for _, line in written)
 
@@ -200,7 +200,7 @@ def test_patent_records_latest_wins(spark, patent_tables):
 
 def test_attribute_max_k_positional(spark, patent_tables):
     # ' 40' is padded and '12.5' is a decimal, so both are skipped; 007 is 7.
-    assert rows_of(patents.attribute_max_k(spark, patent_tables, index=6, k=3)) == [(7,), (9,), (99,)]
+    assert rows_of(patents.attribute_max_k(spark, patent_tables, index=6, k=3, on_error="drop")) == [(7,), (9,), (99,)]
     with pytest.raises(ValueError):
         patents.attribute_max_k(spark, patent_tables, k=0)
     with pytest.raises(Exception):
@@ -258,7 +258,7 @@ def test_top_k_records_across_files(spark, tmp_path):
             rows.append((seq, file, seq, line, datetime.datetime(2026, 3, 1)))
             seq += 1
     folder = write_tables(spark, tmp_path, {"access_log": (ACCESS_SCHEMA, rows)})
-    got = rows_of(access_log.top_k_records(spark, folder))
+    got = rows_of(access_log.top_k_records(spark, folder, on_error="drop"))
     assert got == [("x", 4)] + [(f"a{i}", 3) for i in range(9)]
 
 
@@ -277,3 +277,26 @@ def test_aggregate_and_sort_operators(spark):
     assert sorted(rows_of(concat_by_key(kv, "k", "v", "joined"))) == [("x", "a,b"), ("y", "")]
     with pytest.raises(ValueError):
         largest_k_values(df, "n", 0)
+
+
+def test_empty_tables_give_no_rows(spark, tmp_path):
+    """Jobs that write a table or folders first can also read nothing back."""
+    folder = write_tables(spark, tmp_path, {"access_log": (ACCESS_SCHEMA, []), "citation_lines": (LINES_SCHEMA, []),
+                                            "patent_lines": (LINES_SCHEMA, []), "tally_lines": (TALLY_SCHEMA, [])})
+    for job in (access_log.parse_access_log, access_log.dedupe_access_log, access_log.split_by_field, access_log.split_by_day,
+                citations.parse_citation_edges, citations.citation_file_audit, patents.parse_patent_records,
+                patents.split_by_country, tallies.parse_count_lines, tallies.citation_histogram):
+        assert rows_of(job(spark, folder)) == [], job.__name__
+
+
+def test_text_is_written_where_the_caller_says(spark, tmp_path):
+    folder = write_tables(spark, tmp_path, {"tally_lines": (TALLY_SCHEMA, [("s", 1, "a\t2"), ("s", 2, "b\t2"), ("s", 3, "c\t5")])})
+    tallies.citation_histogram(spark, folder, out=f"{tmp_path}/histogram")
+    assert sorted(row.value for row in spark.read.text(f"{tmp_path}/histogram").collect()) == ["2\t2", "5\t1"]
+
+
+def test_reports_shuffle_no_line_text(spark, tmp_path):
+    folder = write_tables(spark, tmp_path, {"access_log": (ACCESS_SCHEMA, [])})
+    plan = access_log.hourly_requests(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    below = plan.split("hashpartitioning(seq")[1].splitlines()[1]
+    assert "line" not in below and "event_time" in below
