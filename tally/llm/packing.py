@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
-import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +16,10 @@ from tally.llm.words import folding, map_arrow
 from tally.session import Workspace, read_table
 
 SEQUENCE = 4096
-#: A task remembers the tokens of this many different words before it starts afresh.
-REMEMBERED_WORDS = 500_000
+#: Tokens are remembered for the last so many different words, and for as many before them.
+REMEMBERED_WORDS = 300_000
+#: Unknown words are encoded this many at a time, with a mark between them.
+JOINED_WORDS, BETWEEN = 200, "|"
 _FOLDED = folding(b"\n")
 
 
@@ -32,23 +34,35 @@ class WordTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        for at in range(0, len(words), 5000):
-            part = words[at : at + 5000]
-            for word, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = struct.pack(f"<{len(encoded)}I", *encoded.ids)
+        self.before: dict[str, bytes] = {}
+        self.between, = self._ids([BETWEEN])[0]
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(encoded.ids, "<u4") for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: set[str]) -> None:
+        recalled = {word: self.before[word] for word in words & self.before.keys()}
+        self.known |= recalled
+        plain = [word for word in words - recalled.keys() if BETWEEN not in word]
+        groups = [plain[at : at + JOINED_WORDS] for at in range(0, len(plain), JOINED_WORDS)]
+        for group, ids in zip(groups, self._ids([f" {BETWEEN} ".join(group) for group in groups])):
+            ends = np.flatnonzero(ids == self.between) * 4
+            data = ids.tobytes()
+            for word, start, end in zip(group, [0, *(ends + 4).tolist()], [*ends.tolist(), len(data)]):
+                self.known[word] = data[start:end]
+        others = [word for word in words - recalled.keys() if BETWEEN in word]
+        self.known.update(zip(others, (ids.tobytes() for ids in self._ids(others))))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+            self.known, self.before = {}, self.known
         split = [text.encode().translate(_FOLDED).decode().split(" ") for text in texts]
         found = [list(map(self.known.get, words)) for words in split]
         gaps = [[i for i, ids in enumerate(row) if ids is None] for row in found]
         new = {words[i] for words, places in zip(split, gaps) for i in places}
         # A word and the full stop or comma after it are encoded apart, so most such words are known already.
         closed = {word for word in new if word[-1:] in (".", ",") and "a" <= word[-2:-1] <= "z"}
-        self._learn(list((new - closed | {word[:-1] for word in closed} | {".", ","}) - self.known.keys()))
+        self._learn((new - closed | {word[:-1] for word in closed} | {".", ","}) - self.known.keys())
         for word in closed:
             self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
         for words, row, places in zip(split, found, gaps):
@@ -57,6 +71,12 @@ class WordTokenizer:
         return [b"".join(row) for row in found]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this Python process, which keeps its words from task to task."""
+    return WordTokenizer(path)
+
+
 def tokenized(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """Token ids of each document, closed by ``end_id``, and its place among those of the same task.
 
@@ -66,7 +86,7 @@ def tokenized(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFra
     end = np.array([end_id], "<u4").tobytes()
 
     def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, total = WordTokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
+        words, part, total = word_tokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
         for batch in batches:
             ids = [found + end for found in words.encode([text or "" for text in batch.column("text").to_pylist()])]
             sizes = np.array([len(found) // 4 for found in ids], np.int64)
