@@ -18,6 +18,8 @@ LONGEST_WORDS = 8
 #: Cells of a stored fingerprint; a comparison that can't be read from so many starts again with four times as many.
 CELLS = 24
 PLACES = 3
+_FACTORS = np.array([[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F], [0x165667B19E3779F9]], np.uint64)
+_THIRDS = np.arange(PLACES, dtype=np.uint64)[:, None]
 
 
 def paragraph_digests(text: str) -> np.ndarray:
@@ -38,10 +40,9 @@ def _check(keys: np.ndarray) -> np.ndarray:
 
 
 def _cells(keys: np.ndarray, size: int) -> np.ndarray:
-    """The cells of each key, one in each third of the table."""
+    """The cells of all keys in the first third of the table, then those in the second and the last."""
     third = np.uint64(size // PLACES)
-    return np.stack([((keys * np.uint64(factor)) >> np.uint64(33)) % third + np.uint64(i) * third
-                     for i, factor in enumerate((0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))]).astype(int)
+    return (((keys * _FACTORS) >> np.uint64(33)) % third + _THIRDS * third).astype(np.intp).ravel()
 
 
 class Sketch:
@@ -49,13 +50,14 @@ class Sketch:
 
     def __init__(self, keys: np.ndarray, size: int = CELLS):
         self.counts, self.keys, self.checks = np.zeros(size, np.int64), np.zeros(size, np.uint64), np.zeros(size, np.uint64)
-        self._put(keys, 1)
+        if len(keys):
+            self._put(keys, np.ones(len(keys), np.int64))
 
-    def _put(self, keys: np.ndarray, sign: np.ndarray | int) -> None:
-        for at in _cells(keys, len(self.counts)):
-            np.add.at(self.counts, at, sign)
-            np.bitwise_xor.at(self.keys, at, keys)
-            np.bitwise_xor.at(self.checks, at, _check(keys))
+    def _put(self, keys: np.ndarray, signs: np.ndarray) -> None:
+        at = _cells(keys, len(self.counts))
+        np.add.at(self.counts, at, np.concatenate((signs,) * PLACES))
+        np.bitwise_xor.at(self.keys, at, np.concatenate((keys,) * PLACES))
+        np.bitwise_xor.at(self.checks, at, np.concatenate((_check(keys),) * PLACES))
 
     def minus(self, other: Sketch) -> Sketch:
         """What the two tables don't have in common."""
@@ -64,6 +66,11 @@ class Sketch:
                                                self.checks ^ other.checks)
         return left
 
+    def estimate(self) -> float:
+        """About how many keys the table holds, from how much the counts of its cells vary."""
+        third, surplus = len(self.counts) / PLACES, self.counts.sum() / PLACES
+        return max(0.0, (np.square(self.counts).sum() / PLACES - surplus**2 / third) / (1 - 1 / third))
+
     def peel(self) -> tuple[np.ndarray, np.ndarray] | None:
         """The keys only in the first and only in the second table, or None if there are too many to tell."""
         found: tuple[list, list] = ([], [])
@@ -86,19 +93,25 @@ class Sketch:
                                 + self.checks.astype("<u4").tobytes()).decode()
 
 
-def difference(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The digests only in a and only in b, peeled from tables that grow until it succeeds."""
-    size = CELLS
-    while (found := Sketch(a, size).minus(Sketch(b, size)).peel()) is None:
-        size *= 4
-    return found
+def difference(a: np.ndarray, b: np.ndarray, left: Sketch | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The digests only in a and only in b, peeled from tables that grow until it succeeds.
+
+    ``left`` is what two tables made before don't have in common, if there are any.
+    """
+    left = left or Sketch(a).minus(Sketch(b))
+    while True:
+        size, expected = len(left.counts), left.estimate()
+        if expected <= size and (found := left.peel()) is not None:
+            return found
+        size = PLACES * int(max(4 * size, 2 * expected) / PLACES + 1)
+        left = Sketch(a, size).minus(Sketch(b, size))
 
 
-def likeness(a: np.ndarray, b: np.ndarray) -> float:
+def likeness(a: np.ndarray, b: np.ndarray, left: Sketch | None = None) -> float:
     """The share of the paragraphs of both texts that they have in common; 1 for two empty texts."""
     if not len(a) and not len(b):
         return 1.0
-    return 1 - sum(map(len, difference(a, b))) / (len(a) + len(b))
+    return 1 - sum(map(len, difference(a, b, left))) / (len(a) + len(b))
 
 
 def compare_versions(versions: DataFrame, base: str, others: list[str]) -> DataFrame:
@@ -119,9 +132,10 @@ def compare_versions(versions: DataFrame, base: str, others: list[str]) -> DataF
         for batch in batches:
             digests = {name: [paragraph_digests(text or "") for text in batch.column(name).to_pylist()]
                        for name in texts}
-            columns = [pa.array([Sketch(keys).text() for keys in digests[name]], pa.string()) for name in texts]
-            columns += [pa.array([likeness(a, b) for a, b in zip(digests[base], digests[name])], pa.float64())
-                        for name in others]
+            tables = {name: [Sketch(keys) for keys in digests[name]] for name in texts}
+            columns = [pa.array([table.text() for table in tables[name]], pa.string()) for name in texts]
+            columns += [pa.array([likeness(a, b, x.minus(y)) for a, b, x, y in zip(
+                digests[base], digests[name], tables[base], tables[name])], pa.float64()) for name in others]
             yield pa.record_batch([*(batch.column(name) for name in kept), *columns],
                                   [*kept, *(entry.split(" ")[0] for entry in added)])
 
