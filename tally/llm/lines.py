@@ -19,37 +19,84 @@ DISTANCE = 3
 #: Of five blocks of bits, three different bits leave at least two untouched.
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 LEAST_SIMILARITY = 0.8
+#: Long lines of one language have the same frequent words, so their SimHashes can agree by chance. SimHashes of their
+#: word pairs then differ in about 32 bits; those of lines at LEAST_SIMILARITY differ in about 18.
+PAIR_DISTANCE = 23
+EVERY_BYTE = np.uint64(0x0101010101010101)
 
 
-def line_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each line with words: its number, a hash of its words in order, and its SimHash."""
+def _simhashes(features: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The SimHash of each run of 64-bit features that starts at ``first``.
+
+    Eight bits of a feature are counted at a time, one in each byte of a word,
+    which holds for up to 255 features; longer runs are counted in parts.
+    """
+    lengths = np.diff(np.append(first, len(features)))
+    parts = -(-lengths // 255)
+    heads = np.cumsum(parts) - parts
+    run = np.repeat(np.arange(len(first)), parts)
+    begins = first[run] + 255 * (np.arange(len(run)) - heads[run])
+    counts = np.stack([np.add.reduceat((features >> np.uint64(bit)) & EVERY_BYTE, begins) for bit in range(8)], axis=1)
+    ones = np.add.reduceat(counts.view(np.uint8), heads, axis=0, dtype=np.int64)
+    return np.packbits(2 * ones > lengths[:, None], axis=1).view(np.uint64).ravel()
+
+
+def line_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each line with words: its number, a hash of its words in order, and the SimHashes of its words and word pairs."""
     words, starts = word_hashes(data, NORMALISED)
     if not len(words):
-        return starts, words, words
+        return starts, words, words, words
     breaks = np.flatnonzero(np.frombuffer(data, np.uint8) == 10)
     line = np.searchsorted(breaks, starts)
     first = np.flatnonzero(np.concatenate(([True], line[1:] != line[:-1])))
     lengths = np.diff(np.append(first, len(words)))
     place = (np.arange(len(words)) - np.repeat(first, lengths)).astype(np.uint64)
     ordered = mix(np.add.reduceat(mix(words + place * np.uint64(0x9E3779B97F4A7C15)), first))
-    ones = np.zeros((len(first), 64), np.int64)
-    of = np.repeat(np.arange(len(first)), lengths)
-    for at in range(0, len(words), 8192):
-        part = of[at : at + 8192]
-        bits = np.unpackbits(words[at : at + 8192].view(np.uint8).reshape(-1, 8), axis=1)
-        begins = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
-        ones[part[begins]] += np.add.reduceat(bits, begins, axis=0, dtype=np.int64)
-    similar = np.packbits(2 * ones > lengths[:, None], axis=1).view(np.uint64).ravel()
-    return line[first], ordered, similar
+    following = np.append(words[1:], np.uint64(0))
+    following[first + lengths - 1] = 0
+    pairs = mix(words + following * np.uint64(0x9E3779B97F4A7C15))
+    return line[first], ordered, _simhashes(words, first), _simhashes(pairs, first)
 
 
 def _lines(batch: pa.RecordBatch) -> pa.RecordBatch:
     found = [line_hashes(data) for data in text_bytes(batch.column("text"))]
-    ids = np.repeat(batch.column("id").to_numpy(), [len(numbers) for numbers, _, _ in found])
-    numbers, ordered, similar = (np.concatenate([np.empty(0, kind), *(x[i] for x in found)]).astype(kind)
-                                 for i, kind in enumerate((np.int64, np.uint64, np.uint64)))
-    return pa.record_batch([ids, numbers, ordered.view(np.int64), similar.view(np.int64)],
-                           ["id", "line", "content", "simhash"])
+    ids = np.repeat(batch.column("id").to_numpy(), [len(numbers) for numbers, *_ in found])
+    numbers, *hashes = (np.concatenate([np.empty(0, kind), *(x[i] for x in found)]).astype(kind)
+                        for i, kind in enumerate((np.int64, np.uint64, np.uint64, np.uint64)))
+    return pa.record_batch([ids, numbers, *(values.view(np.int64) for values in hashes)],
+                           ["id", "line", "content", "simhash", "order"])
+
+
+def word_edits(a: list[bytes], b: list[bytes]) -> int:
+    """How many words must be put in, left out or replaced to turn ``a`` into ``b``.
+
+    A column of the table of distances is held as the bits of two integers: where
+    it rises and where it falls from one word of ``a`` to the next.
+    """
+    if not a:
+        return len(b)
+    places: dict[bytes, int] = {}
+    for i, word in enumerate(a):
+        places[word] = places.get(word, 0) | 1 << i
+    every, last, edits = (1 << len(a)) - 1, 1 << (len(a) - 1), len(a)
+    rises, falls = every, 0
+    for word in b:
+        equal = places.get(word, 0)
+        level = (((equal & rises) + rises) ^ rises) | equal
+        more, less = falls | (every & ~(level | rises)), rises & level
+        edits += bool(more & last) - bool(less & last)
+        more, less = more << 1 | 1, less << 1
+        rises, falls = every & (less | ~(equal | falls | more)), every & more & (equal | falls)
+    return edits
+
+
+def _similar(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Pairs of lines that differ in few enough words."""
+    kept = []
+    for pair in zip(text_bytes(batch.column("said_a")), text_bytes(batch.column("said_b"))):
+        a, b = (line.translate(NORMALISED).split() for line in pair)
+        kept.append(word_edits(a, b) <= (1 - LEAST_SIMILARITY) * max(len(a), len(b)))
+    return batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
 
 def _keys(simhash: str) -> Column:
@@ -64,47 +111,53 @@ def repeated_lines(documents: DataFrame, work: Workspace, id_col: str = "doc_id"
     """All lines to be removed, as (id, line): every occurrence in a group of similar lines but the first.
 
     Lines with the same normalised words are one content. Contents are similar if
-    their SimHashes differ in at most 3 bits and their texts in at most a fifth of
-    the characters. SimHashes that close agree in two of five blocks, so only
+    their SimHashes differ in at most 3 bits, those of their word pairs in at most
+    23, and their texts in at most a fifth of the words. SimHashes that close agree in two of five blocks, so only
     contents that agree so far are compared: first with the smallest that has the
     same two blocks, then those still in different groups with each other.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    lines = work.save(map_batches(texts, _lines, "id long, line long, content long, simhash long"), "lines")
+    lines = work.save(map_batches(texts, _lines, "id long, line long, content long, simhash long, order long"), "lines")
     contents = work.save(lines.groupBy("content").agg(
-        F.min("simhash").alias("simhash"), F.count("*").alias("n"), F.min(F.struct("id", "line")).alias("first")),
+        F.min("simhash").alias("simhash"), F.min("order").alias("order"), F.count("*").alias("n"), F.min(F.struct("id", "line")).alias("first")),
         "contents")
-    members = contents.select("content", "simhash", _keys("simhash").alias("key"))
+    members = contents.select("content", "simhash", "order", _keys("simhash").alias("key"))
     shared = members.groupBy("key").agg(F.min("content").alias("hub"), F.count("*").alias("n")).where("n > 1")
     members = work.save(members.join(shared.select("key", "hub"), "key"), "members")
-    close = F.bit_count(F.col("a.simhash").bitwiseXOR(F.col("b.simhash"))) <= DISTANCE
+    close = ((F.bit_count(F.col("a.simhash").bitwiseXOR(F.col("b.simhash"))) <= DISTANCE)
+             & (F.bit_count(F.col("a.order").bitwiseXOR(F.col("b.order"))) <= PAIR_DISTANCE))
 
     def similar(pairs: DataFrame) -> DataFrame:
-        pairs = work.save(pairs.select(F.col("a.content").alias("a"), F.col("b.content").alias("b")).distinct(), "pairs")
+        pairs = candidates = work.save(pairs.select(F.col("a.content").alias("a"), F.col("b.content").alias("b")).distinct(), "pairs")
         located = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct().join(contents, "content")
         wanted = work.save(located.groupBy("first.id").agg(F.collect_list(F.struct(
             "content", F.col("first.line").cast("int").alias("line"))).alias("wanted")), "wanted")
         # Each text is split once for all its lines that are wanted.
         said = F.transform(F.array(F.split("text", "\n")), lambda own: F.transform("wanted", lambda w: F.struct(
-            w["content"].alias("content"), F.lower(F.get(own, w["line"])).alias("said"))))[0]
+            w["content"].alias("content"), F.get(own, w["line"]).alias("said"))))[0]
         read = work.save(texts.join(wanted.hint("shuffle_hash"), "id").select(F.inline(said)), "read")
         for side in "ab":
             pairs = pairs.join(read.select(F.col("content").alias(side), F.col("said").alias(f"said_{side}")), side)
-        most = F.floor(F.greatest(F.char_length("said_a"), F.char_length("said_b")) * (1 - LEAST_SIMILARITY))
-        edits = F.call_function("levenshtein", F.col("said_a"), F.col("said_b"), most.cast("int"))
-        return work.save(pairs.where(edits >= 0).select("a", "b"), "similar")
+        links = work.save(map_batches(pairs, _similar, "a long, b long"), "similar")
+        for table in (candidates, wanted, read):
+            work.drop(table)
+        return links
 
-    hubs = contents.select(F.col("content").alias("hub"), F.struct("content", "simhash").alias("b"))
-    stars = members.where("content != hub").select("hub", F.struct("content", "simhash").alias("a")).distinct()
+    hubs = contents.select(F.col("content").alias("hub"), F.struct("content", "simhash", "order").alias("b"))
+    stars = members.where("content != hub").select("hub", F.struct("content", "simhash", "order").alias("a")).distinct()
     links = similar(stars.join(hubs, "hub").where(close))
     groups = connected_components(links, work)
 
     placed = members.join(groups.withColumnRenamed("node", "content"), "content", "left").withColumn(
         "component", F.coalesce("component", "content"))
-    a, b = (placed.select("key", F.struct("content", "simhash", "component").alias(side)) for side in "ab")
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    left = work.save(placed.join(mixed.where("low != high").select("key"), "key"), "left")
+    work.drop(members)
+    a, b = (left.select("key", F.struct("content", "simhash", "order", "component").alias(side)) for side in "ab")
     apart = a.join(b, "key").where(
         close & F.expr("a.content < b.content and a.component != b.component"))
     groups = connected_components(links.union(similar(apart)), work)
+    work.drop(left)
 
     grouped = contents.join(groups, F.col("content") == F.col("node"), "left").withColumn(
         "component", F.coalesce("component", "content"))

@@ -167,3 +167,15 @@ def test_empty_tables_give_no_rows(documents, job):
 def test_repeated_short_paragraphs_have_digests_of_their_own():
     text = "\n".join(f"{chr(97 + i % 26)}." for i in range(2000))
     assert len(set(fingerprints.paragraph_digests(text).tolist())) == len(fingerprints.paragraph_digests(text))
+
+
+def test_word_edits_match_the_table_of_distances():
+    random = np.random.default_rng(5)
+    for _ in range(200):
+        a, b = ([b"%d" % w for w in random.integers(0, 4, random.integers(0, 12))] for _ in range(2))
+        row = list(range(len(b) + 1))
+        for i, word in enumerate(a, 1):
+            above, row = row, [i]
+            for j, other in enumerate(b, 1):
+                row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (word != other)))
+        assert lines.word_edits(a, b) == row[-1]
