@@ -30,7 +30,7 @@ def _checkpoint_observed(df: DataFrame, metric) -> tuple[DataFrame, object]:
     return saved, obs.get["m"]
 
 
-def pagerank(arcs: DataFrame, nodes: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
+def pagerank(arcs: DataFrame, nodes: DataFrame, damping: float = 0.85, tolerance: float = 2.5e-5,
              max_rounds: int = 500) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread uniformly.
 
@@ -47,7 +47,7 @@ def pagerank(arcs: DataFrame, nodes: DataFrame, damping: float = 0.85, tolerance
     relative error of every rank by about ``2 * tolerance``.
     """
     out_degree = arcs.groupBy("src").agg((F.lit(1.0) / F.count(F.lit(1))).alias("w"))
-    weighted = _checkpoint(arcs.join(out_degree, "src").repartition("src"))
+    weighted = _checkpoint(arcs.join(out_degree, "src"))
     delta = _checkpoint(nodes.select("node", F.lit(1.0).alias("delta")))
     parts = [delta]
     for _ in range(max_rounds):
@@ -75,7 +75,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
     every component then carries its minimum node. Returns (node, component).
     """
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    adjacency = _checkpoint(both.where(F.col("src") != F.col("dst")).distinct().repartition("src"))
+    adjacency = _checkpoint(both.where(F.col("src") != F.col("dst")).distinct())
     labels = _checkpoint(nodes.select("node", F.col("node").alias("label")))
     for _ in range(max_rounds):
         heard = (adjacency.join(labels.withColumnRenamed("node", "src"), "src")

@@ -205,9 +205,8 @@ def _by_citing_then_cited(edges: DataFrame, patents: DataFrame, attr: str) -> Da
     attrs = materialize(patents.sparkSession, patents.select("patent_id", F.col(attr).alias("a")))
     citing = attrs.select(F.col("patent_id").alias("citing"), F.col("a").alias("citing_attr"))
     cited = attrs.select(F.col("patent_id").alias("cited"), F.col("a").alias("cited_attr"))
-    step = (edges.groupBy("citing", "cited").agg(F.count(F.lit(1)).alias("n"))
-            .join(citing, "citing")
-            .groupBy("citing_attr", "cited").agg(F.sum("n").alias("n")))
+    step = (edges.select("citing", "cited").join(citing, "citing")
+            .groupBy("citing_attr", "cited").agg(F.count(F.lit(1)).alias("n")))
     return (step.join(cited, "cited")
             .groupBy("citing_attr", "cited_attr").agg(F.sum("n").cast("bigint").alias("n")))
 
