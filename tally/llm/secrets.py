@@ -18,8 +18,12 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex")
 #: What can hold an assigned secret; texts without any of these are not searched for one.
 NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
-#: Strings that are scored: 12 or more characters of the alphabet of credentials, a digit among them.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*[0-9])[A-Za-z0-9+/_.=-]{12,}")
+#: Strings that are scored, whole and in parts: characters of the alphabet of credentials.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
+#: These belong to credentials, but also part them from names, paths and hosts.
+SEPARATORS = "=/."
+PIECE = re.compile(r"[^=/.]{12,}")
+LEAST_LENGTH = 12
 #: Automata are inferred from at most this many credentials of a kind, those that hash lowest.
 EXAMPLES = 1000
 END = ""
@@ -95,16 +99,58 @@ class Automaton:
             else:
                 settled.append(child)
 
+    def _log_chance(self, state: int, symbol: str) -> float:
+        counts = self.counts[state]
+        n = sum(counts.values())
+        return log(max(counts.get(symbol, 0) / n, UNSEEN)) if n else log(UNSEEN)
+
     def log_likelihood(self, text: str) -> float:
         """Mean logarithm of the chance of each symbol, the end included."""
         state, total = 0, 0.0
         for symbol in [*text, END]:
-            counts = self.counts[state]
-            n = sum(counts.values())
-            total += log(max(counts.get(symbol, 0) / n, UNSEEN)) if n else log(UNSEEN)
+            total += self._log_chance(state, symbol)
             state = self.next[state].get(symbol, 0)
         return total / (len(text) + 1)
 
+    def reach(self, text: str, start: int, ends: set[int], limit: float) -> int:
+        """The last of ``ends`` up to which ``text`` from ``start`` is as likely as ``limit``; 0 if there is none."""
+        state, total, found = 0, 0.0, 0
+        for at in range(start, len(text) + 1):
+            if at in ends and at - start >= LEAST_LENGTH and (
+                    total + self._log_chance(state, END)) / (at - start + 1) >= limit:
+                found = at
+            # Even if all that follows were certain, the mean would stay under the limit.
+            if at == len(text) or total < limit * (len(text) - start + 1):
+                break
+            total += self._log_chance(state, text[at])
+            state = self.next[state].get(text[at], 0)
+        return found
+
+
+def formatted_parts(text: str, formats: list[tuple[Automaton, float]], ordinary: Automaton | None) -> list[tuple[int, int]]:
+    """Where ``text``, or parts of it between separators, have one of the formats: the first and longest, without overlaps.
+
+    Words are as likely as random letters in a format that takes any letter, so a
+    part without a digit must also be likelier there than among ``ordinary`` strings.
+    """
+    ends = {i for i in range(1, len(text) + 1) if i == len(text) or text[i] in SEPARATORS or text[i - 1] in SEPARATORS}
+    starts = [0, *(i for i in range(1, len(text) - LEAST_LENGTH + 1) if text[i - 1] in SEPARATORS and text[i] != text[i - 1])]
+    found, free = [], 0
+    for start in starts:
+        if start < free:
+            continue
+        reached = 0
+        for automaton, limit in formats:
+            end = automaton.reach(text, start, ends, limit)
+            part = text[start:end]
+            if end > reached and (ordinary is None or any("0" <= c <= "9" for c in part)
+                                  or automaton.log_likelihood(part) > ordinary.log_likelihood(part)):
+                reached = end
+        if reached:
+            found.append((start, reached))
+            free = reached
+    return found
+
 
 def known_spans(text: str) -> list[tuple[int, str, int, str]]:
     """Credentials in known notations: start, kind, end and the secret itself, in order."""
@@ -122,17 +168,37 @@ SPAN = "struct<kind:string,start:long,end:long,secret:string>"
 _SPAN = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("secret", pa.string())]))
 
 
+def _candidates(text: str, spans: list[tuple[int, str, int, str]]) -> list[tuple[int, int]]:
+    """Strings to be scored; of one that holds a known credential, the other pieces between separators."""
+    def free(start: int, end: int) -> bool:
+        return not any(a < end and start < b for a, _, b, _ in spans)
+
+    found = []
+    for m in CANDIDATE.finditer(text):
+        if free(*m.span()):
+            found.append(m.span())
+        else:
+            found += [piece.span() for piece in PIECE.finditer(text, *m.span()) if free(*piece.span())]
+    return found
+
+
 def _scan(batch: pa.RecordBatch) -> pa.RecordBatch:
     known, candidates = [], []
     for text in batch.column("text").to_pylist():
         spans = known_spans(text or "")
         known.append([{"kind": kind, "start": start, "end": end, "secret": secret} for start, kind, end, secret in spans])
-        others = [m for m in CANDIDATE.finditer(text or "") if not any(a < m.end() and m.start() < b for a, _, b, _ in spans)]
-        candidates.append([{"kind": "format", "start": m.start(), "end": m.end(), "secret": m[0]} for m in others])
+        candidates.append([{"kind": "format", "start": start, "end": end, "secret": text[start:end]}
+                           for start, end in _candidates(text or "", spans)])
     return pa.record_batch([batch.column("id"), pa.array(known, _SPAN), pa.array(candidates, _SPAN)],
                            ["id", "known", "candidates"])
 
 
+def _examples(strings: DataFrame, most: int) -> list[str]:
+    """At most ``most`` different secrets, those that hash lowest."""
+    rows = strings.select("secret").distinct().orderBy(F.xxhash64("secret"), "secret").limit(most).collect()
+    return [row["secret"] for row in rows]
+
+
 def infer_formats(credentials: DataFrame, examples: int = EXAMPLES) -> list[tuple[Automaton, float]]:
     """An automaton for each kind in ``credentials`` (kind, secret), and the likelihood that its strings reach.
 
@@ -141,9 +207,7 @@ def infer_formats(credentials: DataFrame, examples: int = EXAMPLES) -> list[tupl
     """
     formats = []
     for kind in KINDS:
-        rows = (credentials.where(F.col("kind") == kind).select("secret").distinct()
-                .orderBy(F.xxhash64("secret"), "secret").limit(examples).collect())
-        secrets = [row["secret"] for row in rows]
+        secrets = _examples(credentials.where(F.col("kind") == kind), examples)
         if len(secrets) < 20:
             continue
         held_back, used = secrets[::5], [s for i, s in enumerate(secrets) if i % 5]
@@ -159,20 +223,26 @@ def find_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     long hexadecimal strings ("hex"). They serve as labelled examples: for each
     kind a prefix tree is built and its statistically compatible states are
     merged, which gives a probabilistic automaton of the format. Every other
-    string that could be a credential is scored by all automata, and added as
-    "format" if one of them finds it as likely as its own examples. Nulls are
-    empty texts. Kinds with under 20 different examples give no automaton.
+    string that could be a credential is scored by all automata, whole and from
+    and to each = / and . in it, and added as "format" if one of them finds it as
+    likely as its own examples. Nulls are empty texts. Kinds with under 20 different examples give no automaton.
     """
     work = Workspace(documents.sparkSession, "secrets")
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     scanned = work.save(map_batches(texts, _scan, f"id long, known array<{SPAN}>, candidates array<{SPAN}>"), "scanned")
     formats = infer_formats(scanned.select(F.explode("known").alias("span")).select("span.kind", "span.secret"))
+    words = _examples(scanned.select(F.explode("candidates.secret").alias("secret")).where(
+        ~F.col("secret").rlike("[0-9]")), EXAMPLES) if formats else []
+    ordinary = Automaton(words).merge() if len(words) >= 20 else None
+
+    def parts(candidate: dict) -> list[dict]:
+        at, text = candidate["start"], candidate["secret"]
+        return [{"kind": "format", "start": at + start, "end": at + end, "secret": text[start:end]}
+                for start, end in formatted_parts(text, formats, ordinary)]
 
     def judge(batch: pa.RecordBatch) -> pa.RecordBatch:
-        spans = [sorted([*known, *(c for c in candidates if any(
-            automaton.log_likelihood(c["secret"]) >= limit for automaton, limit in formats))],
-            key=lambda span: span["start"]) for known, candidates in zip(
-                batch.column("known").to_pylist(), batch.column("candidates").to_pylist())]
+        spans = [sorted([*known, *(part for c in candidates for part in parts(c))], key=lambda span: span["start"])
+                 for known, candidates in zip(batch.column("known").to_pylist(), batch.column("candidates").to_pylist())]
         return pa.record_batch([batch.column("id"), pa.array(spans, _SPAN)], ["id", "spans"])
 
     return map_batches(scanned, judge, f"id long, spans array<{SPAN}>").withColumnRenamed("id", id_col)

@@ -123,6 +123,38 @@ def test_secrets_in_known_and_inferred_formats(spark):
     assert [(s.kind, s.start, s.end) for s in found[200]] == [("format", 4, 20)] and found[201] == []
 
 
+def test_secrets_inside_longer_strings_and_without_digits(spark):
+    rng = random.Random(7)
+    # All credentials are made up for the test.
+    key = lambda: "tk" + "".join(rng.choices("0123456789", k=14))
+    letters = lambda: "".join(rng.choices("bcdfgXYZ", k=20))
+    a, b, c, d = key(), key(), key(), letters()
+    texts = [f"auth={a} ok", f"https://example.com/v1/{b}/list.html", f"x/{c}/AKIA{'Q7' * 8}", f"see {d} there",
+             "see extraordinarily.internationalisation/misunderstandings"]
+
+    def found(example):
+        rows = [(i, text, None, "x") for i, text in enumerate([*texts, *(f"token = {example()}" for _ in range(200))])]
+        return {row.doc_id: [s.secret for s in row.spans] for row in secrets.find_secrets(spark.createDataFrame(rows, SCHEMA)).collect()}
+
+    spans = found(key)
+    assert [spans[i] for i in range(5)] == [[a], [b], [c, "AKIA" + "Q7" * 8], [], []]
+    spans = found(letters)
+    assert spans[3] == [d] and spans[4] == []
+
+
+def test_words_do_not_pass_for_random_letters():
+    rng = random.Random(8)
+    # Random strings stand for credentials, joined syllables for words.
+    alphabet = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    random_strings = ["".join(rng.choices(alphabet, k=24)) for _ in range(400)]
+    words = ["".join(rng.choices(["tion", "er", "ing", "the", "on", "an", "re", "ment"], k=7)) for _ in range(600)]
+    automaton, ordinary = secrets.Automaton(random_strings[:300]).merge(), secrets.Automaton(words[:500]).merge()
+    formats = [(automaton, min(map(automaton.log_likelihood, random_strings[300:])) - secrets.SLACK)]
+    letters = ["".join(rng.choices(alphabet[:52], k=24)) for _ in range(100)]
+    assert not any(secrets.formatted_parts(word, formats, ordinary) for word in words[500:])
+    assert sum(bool(secrets.formatted_parts(text, formats, ordinary)) for text in letters) >= 95
+
+
 def test_license_notices(spark):
     rows = [(1, "x\nReleased under the MIT license!\ny", None, "x"), (2, "Released under a cloud", None, "x"), (3, None, None, "x")]
     found = licenses.find_licenses(spark.createDataFrame(rows, SCHEMA)).collect()
