@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from tally.session import read_table
 
 LEAST_DICE = 0.8
-#: Notices by licence. Each is compared with single lines, as texts carry them.
+#: Notices by licence. Related licences are told apart by the template that fits best.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
@@ -18,6 +18,10 @@ TEMPLATES = [
                      "provided that the following conditions are met:"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                "General Public License as published by the Free Software Foundation; either version 2 of the License, or "
+                "(at your option) any later version."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                 "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
@@ -25,56 +29,105 @@ TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction."),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
+            "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+            "Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+            "conditions:"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
 
 
-def _template_pairs(text: str) -> list[str]:
-    words = re.findall(r"[a-z0-9]+", text.lower())
-    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+def _pairs(words: list[str]) -> list[str]:
+    return [f"{a} {b}" for a, b in zip(words, words[1:])]
 
 
-def word_pairs(line: Column) -> Column:
-    """The distinct pairs of neighbouring words, in lower case and without punctuation."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " ")), " ")
+def _words(line: Column) -> Column:
+    """The words in lower case, without punctuation."""
+    return F.filter(F.split(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "), " "), lambda word: word != "")
 
-    def pairs(w: Column) -> Column:
-        n = F.greatest(F.size(w) - 1, F.lit(0))
-        return F.array_distinct(F.zip_with(F.slice(w, F.lit(1), n), F.slice(w, F.lit(2), n),
-                                           lambda a, b: F.concat(a, F.lit(" "), b)))
 
-    # The one-element array makes the words be computed once, though they are used several times.
-    return F.transform(F.array(words), pairs)[0]
+def word_pairs(words: Column) -> Column:
+    """The pairs of neighbouring words, in order."""
+    n = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, F.lit(1), n), F.slice(words, F.lit(2), n), lambda a, b: F.concat(a, F.lit(" "), b))
+
+
+def _anchors(templates: list[list[str]], least: float) -> dict[str, list[tuple[int, int]]]:
+    """Word pairs where a comparison starts, with the templates that have them and their places there.
+
+    A text that scores ``least`` has at least least / (2 - least) of a template's
+    pairs. So it has one of any choice of more than the rest; long words are rare,
+    so the longest pairs are chosen.
+    """
+    anchors: dict[str, list[tuple[int, int]]] = {}
+    for number, pairs in enumerate(templates):
+        distinct = sorted(set(pairs), key=lambda pair: (-len(pair), pair))
+        chosen = set(distinct[: int(len(distinct) * (1 - least / (2 - least)) + 1e-9) + 1])
+        for place, pair in enumerate(pairs):
+            if pair in chosen:
+                anchors.setdefault(pair, []).append((number, place))
+    return anchors
 
 
 def find_licenses(documents: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = LEAST_DICE,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Lines that are licence notices: id, line (from 0), license and score.
-
-    The score is the Dice coefficient of the word pairs of a line and a template,
-    and at least ``least``; of several templates of a licence the best counts.
-    Only templates whose size allows that score are compared. Null texts have no
-    lines. There is no shuffle: every line is judged where it is read.
+    """Licence notices in texts: id, line where the notice starts (from 0), license and score.
+
+    The score is the Dice coefficient of the word pairs of a template and a
+    stretch of the text, and at least ``least``. Stretches are as long as the
+    template, whatever lines they span, or one whole line. They are only compared
+    where the text has one of the template's longer word pairs. Of stretches that
+    overlap the best counts. Null texts have no notices. There is no shuffle: every
+    text is judged where it is read.
     """
-    known = [(name, pairs) for name, text in templates if (pairs := _template_pairs(text))]
-    sizes = [len(pairs) for _, pairs in known]
-    reach = (2 - least) / least
-    any_pair = F.array(*map(F.lit, sorted({pair for _, pairs in known for pair in pairs})))
-    lines = documents.select(F.col(id_col), F.posexplode(
-        F.transform(F.split(text_col, "\n"), word_pairs)).alias("line", "pairs"))
-    near = lines.where(F.size("pairs").between(min(sizes) / reach, max(sizes) * reach)
-                       & F.arrays_overlap("pairs", any_pair))
-
-    def score(pairs: list[str]) -> Column:
-        size = F.size("pairs")
-        possible = size.between(len(pairs) / reach, len(pairs) * reach)
-        common = F.size(F.array_intersect("pairs", F.array(*map(F.lit, pairs))))
-        return F.when(possible, 2.0 * common / (size + len(pairs))).otherwise(0.0)
-
-    names = sorted({name for name, _ in known})
-    best = [F.greatest(F.lit(0.0), F.lit(0.0), *(score(pairs) for own, pairs in known if own == name)) for name in names]
-    found = F.array(*(F.struct(F.lit(name).alias("license"), value.alias("score")) for name, value in zip(names, best)))
-    return near.select(id_col, "line", F.inline(found)).where(F.col("score") >= least)
+    known = [(name, pairs) for name, text in templates if (pairs := _pairs(re.findall(r"[a-z0-9]+", text.lower())))]
+    anchors = _anchors([pairs for _, pairs in known], least)
+    places = F.create_map(*(x for pair, found in anchors.items() for x in (F.lit(pair), F.array(*(
+        F.struct(F.lit(number).alias("template"), F.lit(place).alias("place")) for number, place in found)))))
+    names = F.array(*(F.lit(name) for name, _ in known))
+    sets = F.array(*(F.array(*map(F.lit, sorted(set(pairs)))) for _, pairs in known))
+    sizes = F.array(*(F.lit(len(pairs) + 1) for _, pairs in known))
+
+    # Generators keep each step from being computed again wherever the next one uses it.
+    lines = documents.select(F.col(id_col), F.explode(F.array(F.transform(F.split(text_col, "\n"), _words))).alias("lines"))
+    words = lines.select(id_col, F.inline(F.array(F.struct(
+        F.flatten("lines").alias("words"),
+        F.flatten(F.transform("lines", lambda own, i: F.array_repeat(i, F.size(own)))).alias("line_of")))))
+    hits = words.select("*", F.explode(F.array(F.filter(
+        F.transform(word_pairs(F.col("words")), lambda pair, i: F.struct(pair.alias("pair"), i.alias("at"))),
+        lambda hit: hit["pair"].isin(list(anchors))))).alias("hits")).where(F.size("hits") > 0)
+
+    def stretch(template: Column, start: Column, end: Column) -> Column:
+        return F.struct(template.alias("template"), F.greatest(start, F.lit(0)).cast("int").alias("start"),
+                        F.least(end, F.size("words")).cast("int").alias("end"))
+
+    def stretches(hit: Column) -> Column:
+        line = F.get("line_of", hit["at"])
+        first = F.array_position("line_of", line).cast("int") - 1
+        after = F.array_position("line_of", line + 1).cast("int") - 1
+        last = F.when(after >= 0, after).otherwise(first + F.size(F.filter("line_of", lambda own: own == line)))
+        return F.flatten(F.transform(places[hit["pair"]], lambda known: F.array(
+            stretch(known["template"], hit["at"] - known["place"],
+                    hit["at"] - known["place"] + F.get(sizes, known["template"])),
+            stretch(known["template"], first, last))))
+
+    def score(own: Column) -> Column:
+        pairs = F.array_distinct(word_pairs(F.slice("words", own["start"] + 1, own["end"] - own["start"])))
+        template = F.get(sets, own["template"])
+        return F.transform(F.array(pairs), lambda pairs: 2.0 * F.size(F.array_intersect(pairs, template)) / (
+            F.size(pairs) + F.size(template)))[0]
+
+    compared = hits.select(id_col, "words", "line_of", F.explode(F.array(F.array_distinct(F.flatten(
+        F.transform("hits", stretches))))).alias("stretches"))
+    scored = compared.select(id_col, "line_of", F.explode(F.array(F.filter(F.transform("stretches", lambda own: F.struct(
+        score(own).alias("score"), (own["end"] - own["start"]).alias("length"), (-own["start"]).alias("before"),
+        own["start"].alias("start"), own["end"].alias("end"), own["template"].alias("template"))),
+        lambda own: own["score"] >= least))).alias("found"))
+    best = F.filter("found", lambda own: ~F.exists("found", lambda other: (other > own) & (
+        other["start"] < own["end"]) & (own["start"] < other["end"])))
+    return scored.select(id_col, F.inline(F.transform(best, lambda own: F.struct(
+        F.get("line_of", own["start"]).alias("line"), F.get(names, own["template"]).alias("license"), own["score"].alias("score")))))
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

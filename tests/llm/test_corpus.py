@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import textwrap
 from collections import defaultdict
 
 import numpy as np
@@ -161,6 +162,18 @@ def test_license_notices(spark):
     assert [tuple(row) for row in found] == [(1, 1, "MIT", 1.0)]
 
 
+def test_license_notices_across_and_inside_lines(spark):
+    notices = [(name, text) for name, text in licenses.TEMPLATES if len(text) > 100 and not text.endswith("without restriction.")]
+    wrapped = ["int x;\n" + "\n".join(f" * {line}" for line in textwrap.wrap(text, 60)) + "\nint main() { return 0; }" for _, text in notices]
+    inside = "some words come first " * 5 + "released under the MIT License. " + "and others follow it " * 5
+    both = "Released under the MIT License.\n\nLicensed under CC BY-NC 4.0.\nReleased under the MIT License."
+    rows = [(i, text, None, "x") for i, text in enumerate([*wrapped, inside, both])]
+    found = sorted(tuple(row) for row in licenses.find_licenses(spark.createDataFrame(rows, SCHEMA)).collect())
+    n = len(notices)
+    assert found == [*((i, 1, name, 1.0) for i, (name, _) in enumerate(notices)), (n, 0, "MIT", 1.0),
+                     (n + 1, 0, "MIT", 1.0), (n + 1, 2, "CC-BY-NC-4.0", 1.0), (n + 1, 3, "MIT", 1.0)]
+
+
 def test_similar_lines_stay_once(spark):
     rng = random.Random(6)
     line = " ".join(rng.choices(WORDS, k=120))
