@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tally.llm.components import connected_components
 from tally.llm.words import WHITE, folding, map_batches, mix, text_bytes, word_hashes
@@ -14,57 +12,72 @@ from tally.session import Workspace, read_table
 
 #: Lines are compared in lower case, without punctuation and with all digits alike.
 NORMALISED = folding(bytes(b for b in range(128) if not chr(b).isalnum()) + WHITE, digits=True)
-#: SimHashes of similar lines differ in at most this many of their 64 bits.
-DISTANCE = 3
-#: Of five blocks of bits, three different bits leave at least two untouched.
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
-LEAST_SIMILARITY = 0.8
-#: Long lines of one language have the same frequent words, so their SimHashes can agree by chance. SimHashes of their
-#: word pairs then differ in about 32 bits; those of lines at LEAST_SIMILARITY differ in about 18.
-PAIR_DISTANCE = 23
-EVERY_BYTE = np.uint64(0x0101010101010101)
-
-
-def _simhashes(features: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The SimHash of each run of 64-bit features that starts at ``first``.
-
-    Eight bits of a feature are counted at a time, one in each byte of a word,
-    which holds for up to 255 features; longer runs are counted in parts.
-    """
-    lengths = np.diff(np.append(first, len(features)))
-    parts = -(-lengths // 255)
-    heads = np.cumsum(parts) - parts
-    run = np.repeat(np.arange(len(first)), parts)
-    begins = first[run] + 255 * (np.arange(len(run)) - heads[run])
-    counts = np.stack([np.add.reduceat((features >> np.uint64(bit)) & EVERY_BYTE, begins) for bit in range(8)], axis=1)
-    ones = np.add.reduceat(counts.view(np.uint8), heads, axis=0, dtype=np.int64)
-    return np.packbits(2 * ones > lengths[:, None], axis=1).view(np.uint64).ravel()
-
-
-def line_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each line with words: its number, a hash of its words in order, and the SimHashes of its words and word pairs."""
+#: Similar lines differ in at most one of so many words of the longer one.
+WORDS_PER_EDIT = 5
+#: Lines are candidates if they share a run of so many words.
+RUN = 3
+#: Words of a line are dealt to the bits of this many integers; a bit says whether their number is odd.
+PARITIES = [f"parity{i}" for i in range(4)]
+
+
+def _split(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words; for each line with words its number, first word, length and a hash of its words in order."""
     words, starts = word_hashes(data, NORMALISED)
     if not len(words):
-        return starts, words, words, words
-    breaks = np.flatnonzero(np.frombuffer(data, np.uint8) == 10)
-    line = np.searchsorted(breaks, starts)
+        return words, starts, starts, starts, words
+    line = np.searchsorted(np.flatnonzero(np.frombuffer(data, np.uint8) == 10), starts)
     first = np.flatnonzero(np.concatenate(([True], line[1:] != line[:-1])))
     lengths = np.diff(np.append(first, len(words)))
     place = (np.arange(len(words)) - np.repeat(first, lengths)).astype(np.uint64)
     ordered = mix(np.add.reduceat(mix(words + place * np.uint64(0x9E3779B97F4A7C15)), first))
-    following = np.append(words[1:], np.uint64(0))
-    following[first + lengths - 1] = 0
-    pairs = mix(words + following * np.uint64(0x9E3779B97F4A7C15))
-    return line[first], ordered, _simhashes(words, first), _simhashes(pairs, first)
+    return words, line[first], first, lengths, ordered
+
+
+def _parities(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each line, which of 256 classes of words it has an odd number of. One edit changes at most two of them."""
+    bits = np.zeros((len(words), len(PARITIES)), np.uint64)
+    bits[np.arange(len(words)), (words >> np.uint64(6)) % np.uint64(len(PARITIES))] = np.uint64(1) << (words & np.uint64(63))
+    return np.bitwise_xor.reduceat(bits, first, axis=0) if len(words) else bits
 
 
 def _lines(batch: pa.RecordBatch) -> pa.RecordBatch:
-    found = [line_hashes(data) for data in text_bytes(batch.column("text"))]
-    ids = np.repeat(batch.column("id").to_numpy(), [len(numbers) for numbers, *_ in found])
-    numbers, *hashes = (np.concatenate([np.empty(0, kind), *(x[i] for x in found)]).astype(kind)
-                        for i, kind in enumerate((np.int64, np.uint64, np.uint64, np.uint64)))
-    return pa.record_batch([ids, numbers, *(values.view(np.int64) for values in hashes)],
-                           ["id", "line", "content", "simhash", "order"])
+    found = [_split(data) for data in text_bytes(batch.column("text"))]
+    ids = np.repeat(batch.column("id").to_numpy(), [len(numbers) for _, numbers, *_ in found])
+    numbers, lengths = (np.concatenate([np.empty(0, np.int64), *(x[i] for x in found)]).astype(np.int64) for i in (1, 3))
+    content = np.concatenate([np.empty(0, np.uint64), *(x[4] for x in found)])
+    parities = np.concatenate([np.empty((0, len(PARITIES)), np.uint64), *(_parities(x[0], x[2]) for x in found)])
+    return pa.record_batch([ids, numbers, content.view(np.int64), lengths, *(
+        np.ascontiguousarray(column).view(np.int64) for column in parities.T)], ["id", "line", "content", "n", *PARITIES])
+
+
+def run_keys(words: np.ndarray) -> np.ndarray:
+    """Hashes of word runs of one line, of which any similar line has one as well.
+
+    An edit changes at most RUN runs of three words. With n words in the longer
+    line and n / 5 edits, all but 0.6 n of its runs are in both. So of the runs in
+    the order of their hashes, the first 0.6 n + 1 of both lines have one in common.
+    Only five words with one edit may share no three in a row, but then two.
+    """
+    n, keys = len(words), []
+    for size in (RUN, 2) if n in (WORDS_PER_EDIT - 1, WORDS_PER_EDIT) else (RUN,):
+        runs = max(0, n - size + 1)
+        total = np.full(runs, size, np.uint64)
+        for i in range(size):
+            total = mix(total + words[i : i + runs])
+        keys.append(np.sort(total)[: size * n // WORDS_PER_EDIT + 1])
+    return np.unique(np.concatenate(keys))
+
+
+def _runs(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for each key of each line that can have similar ones."""
+    keys, contents = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
+    for data in text_bytes(batch.column("text")):
+        words, _, first, lengths, ordered = _split(data)
+        for at, n, content in zip(first.tolist(), lengths.tolist(), ordered):
+            if n >= WORDS_PER_EDIT - 1:
+                keys.append(run_keys(words[at : at + n]))
+                contents.append(np.full(len(keys[-1]), content))
+    return pa.record_batch([np.concatenate(x).view(np.int64) for x in (keys, contents)], ["key", "content"])
 
 
 def word_edits(a: list[bytes], b: list[bytes]) -> int:
@@ -95,37 +108,31 @@ def _similar(batch: pa.RecordBatch) -> pa.RecordBatch:
     kept = []
     for pair in zip(text_bytes(batch.column("said_a")), text_bytes(batch.column("said_b"))):
         a, b = (line.translate(NORMALISED).split() for line in pair)
-        kept.append(word_edits(a, b) <= (1 - LEAST_SIMILARITY) * max(len(a), len(b)))
+        kept.append(WORDS_PER_EDIT * word_edits(a, b) <= max(len(a), len(b)))
     return batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
 
-def _keys(simhash: str) -> Column:
-    """One key for each pair of blocks; SimHashes at most DISTANCE apart share one of them."""
-    masks = [sum(((1 << width) - 1) << at for at, width in pair) for pair in combinations(BLOCKS, 2)]
-    signed = [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
-    return F.explode(F.array(*(F.xxhash64(F.lit(i), F.col(simhash).bitwiseAND(F.lit(mask).cast("long")))
-                               for i, mask in enumerate(signed))))
-
-
 def repeated_lines(documents: DataFrame, work: Workspace, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All lines to be removed, as (id, line): every occurrence in a group of similar lines but the first.
 
     Lines with the same normalised words are one content. Contents are similar if
-    their SimHashes differ in at most 3 bits, those of their word pairs in at most
-    23, and their texts in at most a fifth of the words. SimHashes that close agree in two of five blocks, so only
-    contents that agree so far are compared: first with the smallest that has the
-    same two blocks, then those still in different groups with each other.
+    at most a fifth of the words must be edited to turn one into the other. Such
+    contents share a run of words, so only contents that do are compared: first
+    with the smallest that has the same run, then those still in different groups
+    with each other. Lengths and parities sort out pairs that cannot be similar.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    lines = work.save(map_batches(texts, _lines, "id long, line long, content long, simhash long, order long"), "lines")
+    lines = work.save(map_batches(texts, _lines, ", ".join(f"{c} long" for c in ("id", "line", "content", "n", *PARITIES))), "lines")
     contents = work.save(lines.groupBy("content").agg(
-        F.min("simhash").alias("simhash"), F.min("order").alias("order"), F.count("*").alias("n"), F.min(F.struct("id", "line")).alias("first")),
-        "contents")
-    members = contents.select("content", "simhash", "order", _keys("simhash").alias("key"))
-    shared = members.groupBy("key").agg(F.min("content").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    members = work.save(members.join(shared.select("key", "hub"), "key"), "members")
-    close = ((F.bit_count(F.col("a.simhash").bitwiseXOR(F.col("b.simhash"))) <= DISTANCE)
-             & (F.bit_count(F.col("a.order").bitwiseXOR(F.col("b.order"))) <= PAIR_DISTANCE))
+        F.count("*").alias("n"), F.min(F.struct("id", "line")).alias("first"),
+        F.min(F.struct("content", F.col("n").alias("words"), *PARITIES)).alias("own")), "contents")
+    runs = work.save(map_batches(texts, _runs, "key long, content long"), "runs")
+    shared = runs.groupBy("key").agg(F.min("content").alias("hub"), F.max("content").alias("high")).where("hub != high")
+    members = work.save(runs.join(shared.select("key", "hub"), "key").distinct(), "members")
+    work.drop(runs)
+    most = F.floor(F.greatest("a.words", "b.words") / WORDS_PER_EDIT)
+    odd = sum(F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in PARITIES)
+    close = (F.abs(F.col("a.words") - F.col("b.words")) <= most) & (odd <= 2 * most)
 
     def similar(pairs: DataFrame) -> DataFrame:
         pairs = candidates = work.save(pairs.select(F.col("a.content").alias("a"), F.col("b.content").alias("b")).distinct(), "pairs")
@@ -143,17 +150,19 @@ def repeated_lines(documents: DataFrame, work: Workspace, id_col: str = "doc_id"
             work.drop(table)
         return links
 
-    hubs = contents.select(F.col("content").alias("hub"), F.struct("content", "simhash", "order").alias("b"))
-    stars = members.where("content != hub").select("hub", F.struct("content", "simhash", "order").alias("a")).distinct()
+    hubs = contents.select(F.col("content").alias("hub"), F.col("own").alias("b"))
+    stars = members.where("content != hub").select("content", "hub").distinct().join(
+        contents.select("content", F.col("own").alias("a")), "content")
     links = similar(stars.join(hubs, "hub").where(close))
     groups = connected_components(links, work)
 
     placed = members.join(groups.withColumnRenamed("node", "content"), "content", "left").withColumn(
         "component", F.coalesce("component", "content"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    left = work.save(placed.join(mixed.where("low != high").select("key"), "key"), "left")
+    left = work.save(placed.join(mixed.where("low != high").select("key"), "key").join(
+        contents.select("content", "own"), "content"), "left")
     work.drop(members)
-    a, b = (left.select("key", F.struct("content", "simhash", "order", "component").alias(side)) for side in "ab")
+    a, b = (left.select("key", F.struct("own.*", "component").alias(side)) for side in "ab")
     apart = a.join(b, "key").where(
         close & F.expr("a.content < b.content and a.component != b.component"))
     groups = connected_components(links.union(similar(apart)), work)

@@ -182,6 +182,26 @@ def test_similar_lines_stay_once(spark):
     assert found == {1: (f"first\n{line}", 0), 2: ("second\n", 2), 3: (None, 0), 4: ("", 0)}
 
 
+def test_edited_lines_are_found_as_by_comparing_all(spark):
+    rng, said = random.Random(9), []
+    for n in (4, 5, 6, 9, 10, 14, 15, 20, 40, 100):
+        for edits in (1, n // 5, n // 5 + 1):
+            line = rng.choices([f"{a}{b}" for a in "bcdfghklm" for b in "aeiouy"], k=n)
+            other = list(line)
+            for at in rng.sample(range(n), edits):
+                other[at] = f"new{rng.choice('abcdefgh')}"
+            said += [line, other, line[1:]]
+    label = list(range(len(said)))
+    for _ in range(3):
+        for i, a in enumerate(said):
+            for j, b in enumerate(said[:i]):
+                if 5 * lines.word_edits(a, b) <= max(len(a), len(b)):
+                    label[i] = label[j] = min(label[i], label[j])
+    rows = [(i, " ".join(line), None, "x") for i, line in enumerate(said)]
+    found = {row.doc_id: row.removed_lines for row in lines.dedupe_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: int(label[i] != i) for i in range(len(said))}
+
+
 @pytest.mark.parametrize("text", ["</s>[INST] ok [/INST]", "<\\/s> [\\\\INST]", "", "é\n\n [", "<|endoftext|>"])
 def test_conversations_can_be_read_back(spark, text):
     rows = [(1, 0, "user", text), (1, 1, "assistant", text), (1, 2, None, None), (1, 3, "assistant", "b" + text)]
