@@ -21,9 +21,9 @@ from tally.llm.words import distinct, folding, map_arrow, mix, word_hashes
 from tally.session import Workspace, read_table
 
 #: Fewer than 2**21 different words fit into this many bytes, so three of them fit into one 64-bit number.
-STRETCH = 8_000_000
+STRETCH = 4_000_000
 #: Texts waiting in one task, and the text whose phrases one range takes, in bytes.
-WAITING, RANGE = 32_000_000, 16_000_000
+WAITING, RANGE = 12_000_000, 8_000_000
 SPACE, BREAK = b" ", b"\n"
 _FOLD = folding(b"\t").translate(bytes.maketrans(b".,;:!?\x0b\x0c\r", BREAK * 9))
 _GAP = re.compile(rb"[ \n]")
@@ -69,7 +69,7 @@ def stretches(text: bytes) -> Iterator[tuple[bytes, int]]:
 
 def _keys(a: np.ndarray, b: np.ndarray, c: np.ndarray, base: int) -> np.ndarray:
     """One number for each phrase, in the order of its words."""
-    prefix = a * base + b
+    prefix = a.astype(np.int64) * base + b
     if base >= 1 << 21:
         prefix = np.unique(prefix, return_inverse=True)[1]
     return prefix * base + c
@@ -177,7 +177,7 @@ def _united(least: int):
         table = table.combine_chunks()
         words = table.column("words").to_pylist()
         coded = tokens(SPACE.join(words))[0].dictionary_encode()
-        places = np.append(0, coded.indices.to_numpy() + 1)
+        places = np.append(np.int32(0), coded.indices.to_numpy() + np.int32(1))
         phrases, weights, before = [], [], 0
         for data, starts, *lists in zip(words, *(table.column(c) for c in ("starts", "labels", "arcs", "weights"))):
             found, weight = _phrases(starts.as_py(), *(x.values.to_numpy() for x in lists))
