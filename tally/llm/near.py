@@ -103,7 +103,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     sets are represented by their smallest id. The minima are cut into 32 bands;
     two sets at 75% share none of them with a chance of 5 in a million. Sets that
     share a band are candidates. Not all pairs of a band are formed: its members
-    are compared with its smallest member, and afterwards only members that are
+    are compared with the one that shares its bands with the most sets, which is
+    the original of a group of edited copies, and afterwards only members that are
     still in different components with each other. Signatures sort out most
     candidates, and full sets decide on the others.
     """
@@ -119,8 +120,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
         i, F.substring("signature", i * (4 * ROWS) + 1, F.lit(4 * ROWS))))
     members = firsts.select("id", F.explode(bands).alias("band"))
-    hubs = members.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    shared = work.save(members.join(hubs, "band"), "shared")
+    sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = work.save(members.join(sizes, "band"), "shared")
     involved = work.save(texts.join(shared.select("id").distinct().hint("shuffle_hash"), "id", "left_semi"),
                          "involved")
 
@@ -131,10 +132,14 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     def agreeing(pairs: DataFrame) -> DataFrame:
         return map_batches(_with_both(pairs, firsts, "signature"), _agreeing, "a long, b long, agreement long")
 
-    # Each set is first compared with the one hub that is most like it; that links most of what is to be linked.
-    stars = work.save(agreeing(shared.where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
-                               .distinct()), "stars")
-    best = stars.groupBy("a").agg(F.max(F.struct("agreement", "b")).alias("best")).select("a", "best.b")
+    # Each set is first compared with the hub that is most like it and with the one that leads the most sets.
+    standing = shared.groupBy("id").agg(F.sum("n").alias("standing"))
+    hubs = shared.join(standing, "id").groupBy("band").agg(F.max(F.struct("standing", "id"))["id"].alias("hub"))
+    stars = work.save(agreeing(shared.join(hubs, "band").where("id != hub").select(
+        F.col("id").alias("a"), F.col("hub").alias("b")).distinct()), "stars")
+    best = stars.join(standing.withColumnRenamed("id", "b"), "b").groupBy("a").agg(F.array_distinct(F.array(
+        F.max(F.struct("agreement", "b"))["b"], F.max(F.struct("standing", "b"))["b"])).alias("b"))
+    best = best.select("a", F.explode("b").alias("b"))
     links = verified(best)
     labels = connected_components(links, work)
 
