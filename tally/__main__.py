@@ -14,9 +14,11 @@ import argparse
 import inspect
 import sys
 
-from tally.plans import access_log, citations, claims, clients, export, patents, tallies
+from tally.plans import (access_log, citations, claim_search, claims, clients, delivery, export, influence, journeys, patents,
+                         profiles, tallies, traffic)
 
-MODULES = [citations, access_log, patents, tallies, claims, clients, export]
+MODULES = [citations, influence, access_log, delivery, journeys, traffic, patents, profiles, tallies, claims, claim_search,
+           clients, export]
 
 
 def jobs() -> dict:

@@ -7,7 +7,8 @@ import inspect
 
 import pytest
 
-from tally.plans import access_log, citations, claims, patents, tallies
+from tally.plans import (access_log, citations, claim_search, claims, delivery, influence, journeys, patents, profiles, tallies,
+                         traffic)
 from tests.helpers import assert_same_bag, rows_of, sql_rows
 
 CASES = [
@@ -69,6 +70,16 @@ CASES = [
     (claims.word_document_frequency, claims.WORD_DOCUMENT_FREQUENCY_SQL, False),
     (claims.word_inverted_index, claims.WORD_INVERTED_INDEX_SQL, False),
     (claims.distinct_word_total, claims.DISTINCT_WORD_TOTAL_SQL, False),
+    (influence.related_patents, influence.RELATED_PATENTS_SQL, False),
+    (influence.generality_originality, influence.GENERALITY_ORIGINALITY_SQL, False),
+    (influence.citation_disruption, influence.CITATION_DISRUPTION_SQL, False),
+    (delivery.log_shipping_gaps, delivery.LOG_SHIPPING_GAPS_SQL, False),
+    (journeys.page_transitions, journeys.PAGE_TRANSITIONS_SQL, False),
+    (journeys.search_success, journeys.SEARCH_SUCCESS_SQL, False),
+    (traffic.traffic_anomalies, traffic.TRAFFIC_ANOMALIES_SQL, False),
+    (profiles.patent_profiles, profiles.PATENT_PROFILES_SQL, False),
+    (claim_search.claim_keywords, claim_search.CLAIM_KEYWORDS_SQL, False),
+    (claim_search.claim_phrase_search, claim_search.CLAIM_PHRASE_SEARCH_SQL, False),
 ]
 
 
