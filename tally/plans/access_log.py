@@ -94,12 +94,13 @@ def _validated_lines(log: DataFrame) -> DataFrame:
 
 
 def classify_access_lines(log: DataFrame) -> DataFrame:
-    """Validate and deduplicate by seq: parsed columns plus ``line`` and ``ok``.
+    """Deduplicate by seq and validate: parsed columns plus ``line`` and ``ok``.
 
     Null, empty and non-matching lines (and impossible calendar dates) have
-    ``ok`` false and keep their text for the quarantine.
+    ``ok`` false and keep their text for the quarantine. As the text is needed
+    anyway, copies go first, and each line is parsed once.
     """
-    return _validated_lines(log).dropDuplicates(["seq"])
+    return _validated_lines(unique_deliveries(log, "line", "received_at"))
 
 
 def parsed_requests(log: DataFrame) -> DataFrame:
@@ -129,7 +130,8 @@ def parse_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def access_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct delivery whose line is not a valid request: (seq, line, reason),
     reason being 'null line', 'empty line', 'no match' or 'bad date'."""
-    rows = classify_access_lines(read_table(spark, tables_dir, "access_log")).where(~F.col("ok"))
+    rows = _validated_lines(read_table(spark, tables_dir, "access_log")).where(~F.col("ok")).select("seq", "line")
+    rows = rows.dropDuplicates(["seq"])  # only the few bad lines are shuffled
     line = F.col("line")
     reason = (F.when(line.isNull(), F.lit("null line"))
               .when(strip_final_cr(line) == "", F.lit("empty line"))

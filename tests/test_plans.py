@@ -42,6 +42,11 @@ def test_country_routing_is_map_only(spark, sf001):
     assert "Exchange" not in plan_text(df)
 
 
+def test_quarantine_shuffles_only_bad_lines(spark, sf001):
+    below = plan_text(access_log.access_log_quarantine(spark, sf001)).split("Exchange")[-1]
+    assert "Filter" in below and "FileScan" in below
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf001):
     expected = rows_of(citations.in_degree_counts(spark, sf001))
     old = spark.conf.get("spark.sql.shuffle.partitions")
