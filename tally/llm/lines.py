@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tally.llm.components import connected_components
-from tally.llm.words import WHITE, folding, map_batches, mix, text_bytes, word_hashes
+from tally.llm.words import WHITE, folding, map_arrow, map_batches, mix, text_bytes, word_hashes
 from tally.session import Workspace, read_table
 
 #: Lines are compared in lower case, without punctuation and with all digits alike.
 NORMALISED = folding(bytes(b for b in range(128) if not chr(b).isalnum()) + WHITE, digits=True)
 #: Similar lines differ in at most one of so many words of the longer one.
-WORDS_PER_EDIT = 5
-#: Lines are candidates if they share a run of so many words.
-RUN = 3
+WORDS_PER_EDIT = 10
+#: Lines of similar length have the same number of blocks; lengths are parted at these numbers of words.
+BORDERS = np.unique((9 * 1.25 ** np.arange(120)).astype(np.int64))
+#: Most edits between two lines of which the shorter one is below the next border.
+_EDITS = (np.append(BORDERS, BORDERS[-1]) - 1) // (WORDS_PER_EDIT - 1)
+#: An edit changes at most two blocks. Of so many, one stays the same, or all change in under one of twenty pairs.
+BLOCKS = np.minimum(2 * _EDITS + 1, _EDITS + 3)
+#: For each byte, its eight bits as the bytes of an integer, so that one addition counts eight bits.
+_COUNTERS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
+#: A task remembers so many lines that it need not key again.
+REMEMBERED = 1_000_000
 #: Words of a line are dealt to the bits of this many integers; a bit says whether their number is odd.
 PARITIES = [f"parity{i}" for i in range(4)]
 
@@ -50,34 +60,60 @@ def _lines(batch: pa.RecordBatch) -> pa.RecordBatch:
         np.ascontiguousarray(column).view(np.int64) for column in parities.T)], ["id", "line", "content", "n", *PARITIES])
 
 
-def run_keys(words: np.ndarray) -> np.ndarray:
-    """Hashes of word runs of one line, of which any similar line has one as well.
+def simhashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The 64-bit SimHash of each stretch of word hashes: the bits that most of its words have.
+
+    Stretches of over 255 words repeat some; their counts run over, alike for equal stretches.
+    """
+    sizes, found = np.diff(np.append(starts, len(words))), np.empty((len(starts), 8), np.uint8)
+    for column, part in enumerate(words.view(np.uint8).reshape(-1, 8).T):
+        counts = np.add.reduceat(_COUNTERS[part], starts).view(np.uint8).reshape(-1, 8)
+        found[:, column] = np.packbits(2 * counts.astype(np.int64) > sizes[:, None], axis=1).ravel()
+    return found.view(np.uint64).ravel()
+
+
+def block_keys(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of which similar lines share one, and the number of the line each belongs to.
 
-    An edit changes at most RUN runs of three words. With n words in the longer
-    line and n / 5 edits, all but 0.6 n of its runs are in both. So of the runs in
-    the order of their hashes, the first 0.6 n + 1 of both lines have one in common.
-    Only five words with one edit may share no three in a row, but then two.
+    The words of a line are dealt to blocks by their hashes, and each block has the
+    SimHash of its own words. So an edit changes the blocks of the old and the new
+    word only. A line just above a border also gets the blocks of lines below it.
     """
-    n, keys = len(words), []
-    for size in (RUN, 2) if n in (WORDS_PER_EDIT - 1, WORDS_PER_EDIT) else (RUN,):
-        runs = max(0, n - size + 1)
-        total = np.full(runs, size, np.uint64)
-        for i in range(size):
-            total = mix(total + words[i : i + runs])
-        keys.append(np.sort(total)[: size * n // WORDS_PER_EDIT + 1])
-    return np.unique(np.concatenate(keys))
-
-
-def _runs(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """One row for each key of each line that can have similar ones."""
-    keys, contents = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
-    for data in text_bytes(batch.column("text")):
-        words, _, first, lengths, ordered = _split(data)
-        for at, n, content in zip(first.tolist(), lengths.tolist(), ordered):
-            if n >= WORDS_PER_EDIT - 1:
-                keys.append(run_keys(words[at : at + n]))
-                contents.append(np.full(len(keys[-1]), content))
-    return pa.record_batch([np.concatenate(x).view(np.int64) for x in (keys, contents)], ["key", "content"])
+    keys, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    own, lower = (np.searchsorted(BORDERS, n, "right") for n in (lengths, lengths - lengths // WORDS_PER_EDIT))
+    for level, chosen in (own, own > 0), (lower, (lower > 0) & (lower < own)):
+        line = np.flatnonzero(chosen)
+        if not len(line):
+            continue
+        blocks = BLOCKS[level[line]]
+        first, of = np.cumsum(blocks) - blocks, np.repeat(np.arange(len(line)), lengths[line])
+        said = words[np.repeat(chosen, lengths)]
+        place = first[of] + ((said >> np.uint64(32)).astype(np.int64) % blocks[of])
+        order = np.argsort(place, kind="stable")
+        place = place[order]
+        starts = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
+        of = of[order[starts]]
+        number = (place[starts] - first[of]) * len(BLOCKS) + level[line[of]]
+        keys.append(mix(simhashes(said[order], starts) + mix(number.astype(np.uint64) + np.uint64(1))))
+        owners.append(line[of])
+    return np.concatenate(keys), np.concatenate(owners)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each block of each line, but for lines that the task has lately met."""
+    met: set[int] = set()
+    for batch in batches:
+        found = [_split(data) for data in text_bytes(batch.column("text"))]
+        words, lengths, contents = (np.concatenate([x[i] for x in found]) for i in (0, 3, 4))
+        new = np.zeros(len(contents), bool)
+        for i, content in enumerate(contents.tolist()):
+            if content not in met:
+                met.add(content)
+                new[i] = True
+        if len(met) > REMEMBERED:
+            met.clear()
+        keys, owners = block_keys(words[np.repeat(new, lengths.astype(np.int64))], lengths[new].astype(np.int64))
+        yield pa.record_batch([x.view(np.int64) for x in (keys, contents[new][owners])], ["key", "content"])
 
 
 def word_edits(a: list[bytes], b: list[bytes]) -> int:
@@ -116,38 +152,39 @@ def repeated_lines(documents: DataFrame, work: Workspace, id_col: str = "doc_id"
     """All lines to be removed, as (id, line): every occurrence in a group of similar lines but the first.
 
     Lines with the same normalised words are one content. Contents are similar if
-    at most a fifth of the words must be edited to turn one into the other. Such
-    contents share a run of words, so only contents that do are compared: first
-    with the smallest that has the same run, then those still in different groups
-    with each other. Lengths and parities sort out pairs that cannot be similar.
+    at most a tenth of the words must be edited to turn one into the other, so
+    those under ten words have to be equal. Contents are compared if one of their
+    SimHash blocks is the same: first with the smallest that has this block, then
+    those still in different groups with each other. Lengths and parities sort out
+    pairs that cannot be similar.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     lines = work.save(map_batches(texts, _lines, ", ".join(f"{c} long" for c in ("id", "line", "content", "n", *PARITIES))), "lines")
     contents = work.save(lines.groupBy("content").agg(
         F.count("*").alias("n"), F.min(F.struct("id", "line")).alias("first"),
         F.min(F.struct("content", F.col("n").alias("words"), *PARITIES)).alias("own")), "contents")
-    runs = work.save(map_batches(texts, _runs, "key long, content long"), "runs")
-    shared = runs.groupBy("key").agg(F.min("content").alias("hub"), F.max("content").alias("high")).where("hub != high")
-    members = work.save(runs.join(shared.select("key", "hub"), "key").distinct(), "members")
-    work.drop(runs)
+    # Both uses of the blocks read one shuffle.
+    blocks = map_arrow(texts, _blocks, "key long, content long").repartition("key")
+    shared = blocks.groupBy("key").agg(F.min("content").alias("hub"), F.max("content").alias("high")).where("hub != high")
+    members = work.save(blocks.join(shared.select("key", "hub"), "key").distinct(), "members")
+
+    located = members.select("content").distinct().join(contents, "content")
+    wanted = located.groupBy("first.id").agg(F.collect_list(F.struct(
+        "content", F.col("first.line").cast("int").alias("line"))).alias("wanted"))
+    # Each text is split once for all its lines that are wanted.
+    said = F.transform(F.array(F.split("text", "\n")), lambda own: F.transform("wanted", lambda w: F.struct(
+        w["content"].alias("content"), F.get(own, w["line"]).alias("said"))))[0]
+    read = work.save(texts.join(wanted.hint("shuffle_hash"), "id").select(F.inline(said)), "read")
     most = F.floor(F.greatest("a.words", "b.words") / WORDS_PER_EDIT)
     odd = sum(F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in PARITIES)
     close = (F.abs(F.col("a.words") - F.col("b.words")) <= most) & (odd <= 2 * most)
 
     def similar(pairs: DataFrame) -> DataFrame:
         pairs = candidates = work.save(pairs.select(F.col("a.content").alias("a"), F.col("b.content").alias("b")).distinct(), "pairs")
-        located = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct().join(contents, "content")
-        wanted = work.save(located.groupBy("first.id").agg(F.collect_list(F.struct(
-            "content", F.col("first.line").cast("int").alias("line"))).alias("wanted")), "wanted")
-        # Each text is split once for all its lines that are wanted.
-        said = F.transform(F.array(F.split("text", "\n")), lambda own: F.transform("wanted", lambda w: F.struct(
-            w["content"].alias("content"), F.get(own, w["line"]).alias("said"))))[0]
-        read = work.save(texts.join(wanted.hint("shuffle_hash"), "id").select(F.inline(said)), "read")
         for side in "ab":
             pairs = pairs.join(read.select(F.col("content").alias(side), F.col("said").alias(f"said_{side}")), side)
         links = work.save(map_batches(pairs, _similar, "a long, b long"), "similar")
-        for table in (candidates, wanted, read):
-            work.drop(table)
+        work.drop(candidates)
         return links
 
     hubs = contents.select(F.col("content").alias("hub"), F.col("own").alias("b"))
