@@ -9,31 +9,46 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from tally.session import read_table
 
 LEAST_DICE = 0.8
-#: Notices by licence. Related licences are told apart by the template that fits best.
+_GNU = ("This {work} is free software you can redistribute it and/or modify it under the terms of the GNU {name} as published "
+        "by the Free Software Foundation either version {version} of the License, or (at your option) any later version.")
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met:")
+_BSD_2 = (_BSD + " 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+          "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+          "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.")
+_BSD_3 = (_BSD_2 + " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+          "promote products derived from this software without specific prior written permission.")
+_MIT = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the \"Software\"), to deal in the Software without restriction")
+_ISC = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted")
+_GNU_LICENSES = [("GPL", "General Public License", "2"), ("GPL", "General Public License", "3"),
+                 ("AGPL", "Affero General Public License", "3"), ("LGPL", "Lesser General Public License", "2.1"),
+                 ("LGPL", "Lesser General Public License", "3")]
+_COMMONS = [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+            ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+            ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]
+#: Notices by licence, long and short. Where related licences share words, each has a notice with those that tell it apart.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                    "compliance with the License."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met:"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation; either version 2 of the License, or "
-                "(at your option) any later version."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
-                "(at your option) any later version."),
+    ("BSD-2-Clause OR BSD-3-Clause", _BSD),
+    ("BSD-2-Clause", _BSD_2),
+    ("BSD-3-Clause", _BSD_3),
+    *((f"CC-{code}-4.0", f"This work is licensed under a Creative Commons {name} 4.0 International License.") for code, name in _COMMONS),
+    *((f"CC-{code}-4.0", f"Licensed under CC {code} 4.0.") for code, _ in _COMMONS),
+    *((f"{code}-{version if '.' in version else version + '.0'}", f"This work is licensed under the GNU {name}, version {version}.")
+      for code, name, version in _GNU_LICENSES),
+    *((f"{code}-{version if '.' in version else version + '.0'}", _GNU.format(
+        work="library" if code == "LGPL" else "program", name=name, version=version))
+      for code, name, version in _GNU_LICENSES),
+    ("0BSD", _ISC + "."),
+    ("ISC", _ISC + ", provided that the above copyright notice and this permission notice appear in all copies."),
     ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files (the \"Software\"), to deal in the Software without restriction."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
-            "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
-            "Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
-            "conditions:"),
+    ("MIT", _MIT + "."),
+    ("MIT", _MIT + ", including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+            "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to "
+            "the following conditions:"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
 
@@ -77,8 +92,11 @@ def find_licenses(documents: DataFrame, templates: list[tuple[str, str]] = TEMPL
     The score is the Dice coefficient of the word pairs of a template and a
     stretch of the text, and at least ``least``. Stretches are as long as the
     template, whatever lines they span, or one whole line. They are only compared
-    where the text has one of the template's longer word pairs. Of stretches that
-    overlap the best counts. Null texts have no notices. There is no shuffle: every
+    where the text has one of the template's longer word pairs, and if their number
+    of pairs allows the score. Of stretches that overlap that one counts which
+    shares the most pairs with its template, less those that only one of the two
+    has: so a longer notice is not taken for a shorter one that it contains. Null
+    texts have no notices. There is no shuffle: every
     text is judged where it is read.
     """
     known = [(name, pairs) for name, text in templates if (pairs := _pairs(re.findall(r"[a-z0-9]+", text.lower())))]
@@ -93,7 +111,8 @@ def find_licenses(documents: DataFrame, templates: list[tuple[str, str]] = TEMPL
     lines = documents.select(F.col(id_col), F.explode(F.array(F.transform(F.split(text_col, "\n"), _words))).alias("lines"))
     words = lines.select(id_col, F.inline(F.array(F.struct(
         F.flatten("lines").alias("words"),
-        F.flatten(F.transform("lines", lambda own, i: F.array_repeat(i, F.size(own)))).alias("line_of")))))
+        F.flatten(F.transform("lines", lambda own, i: F.transform(own, lambda _, place: F.struct(
+            i.alias("line"), place.alias("place"), F.size(own).alias("length"))))).alias("line_of")))))
     hits = words.select("*", F.explode(F.array(F.filter(
         F.transform(word_pairs(F.col("words")), lambda pair, i: F.struct(pair.alias("pair"), i.alias("at"))),
         lambda hit: hit["pair"].isin(list(anchors))))).alias("hits")).where(F.size("hits") > 0)
@@ -103,31 +122,40 @@ def find_licenses(documents: DataFrame, templates: list[tuple[str, str]] = TEMPL
                         F.least(end, F.size("words")).cast("int").alias("end"))
 
     def stretches(hit: Column) -> Column:
-        line = F.get("line_of", hit["at"])
-        first = F.array_position("line_of", line).cast("int") - 1
-        after = F.array_position("line_of", line + 1).cast("int") - 1
-        last = F.when(after >= 0, after).otherwise(first + F.size(F.filter("line_of", lambda own: own == line)))
+        first = hit["at"] - F.get("line_of", hit["at"])["place"]
+        last = first + F.get("line_of", hit["at"])["length"]
         return F.flatten(F.transform(places[hit["pair"]], lambda known: F.array(
             stretch(known["template"], hit["at"] - known["place"],
                     hit["at"] - known["place"] + F.get(sizes, known["template"])),
             stretch(known["template"], first, last))))
 
-    def score(own: Column) -> Column:
-        pairs = F.array_distinct(word_pairs(F.slice("words", own["start"] + 1, own["end"] - own["start"])))
+    def shared(own: Column) -> Column:
+        """How many pairs a stretch has, and how many of them are its template's; none if its size rules out the score."""
         template = F.get(sets, own["template"])
-        return F.transform(F.array(pairs), lambda pairs: 2.0 * F.size(F.array_intersect(pairs, template)) / (
-            F.size(pairs) + F.size(template)))[0]
+        pairs = F.array_distinct(word_pairs(F.slice("words", own["start"] + 1, own["end"] - own["start"])))
+        fits = F.least(F.size(pairs), F.size(template)) * 2 >= least * (F.size(pairs) + F.size(template))
+        return F.struct(F.size(pairs).alias("pairs"), F.size(template).alias("known"),
+                        F.when(fits, F.size(F.array_intersect(pairs, template))).otherwise(0).alias("shared"))
+
+    def scored_stretch(own: Column, found: Column) -> Column:
+        both = found["pairs"] + found["known"]
+        return F.struct((3 * found["shared"] - both).alias("balance"), (2.0 * found["shared"] / both).alias("score"),
+                        (-own["start"]).alias("before"), own["start"].alias("start"), own["end"].alias("end"),
+                        own["template"].alias("template"))
 
     compared = hits.select(id_col, "words", "line_of", F.explode(F.array(F.array_distinct(F.flatten(
         F.transform("hits", stretches))))).alias("stretches"))
-    scored = compared.select(id_col, "line_of", F.explode(F.array(F.filter(F.transform("stretches", lambda own: F.struct(
-        score(own).alias("score"), (own["end"] - own["start"]).alias("length"), (-own["start"]).alias("before"),
-        own["start"].alias("start"), own["end"].alias("end"), own["template"].alias("template"))),
-        lambda own: own["score"] >= least))).alias("found"))
+    # A stretch can't score with fewer words than its template's pairs allow.
+    long_enough = F.filter("stretches", lambda own: (own["end"] - own["start"] - 1) * (2 - least) >= least * F.size(
+        F.get(sets, own["template"])) - 1e-9)
+    counted = compared.select("*", F.explode(F.array(long_enough)).alias("long")).select(
+        "*", F.explode(F.array(F.transform("long", shared))).alias("counts"))
+    scored = counted.select(id_col, "line_of", F.explode(F.array(F.filter(
+        F.zip_with("long", "counts", scored_stretch), lambda own: own["score"] >= least))).alias("found"))
     best = F.filter("found", lambda own: ~F.exists("found", lambda other: (other > own) & (
         other["start"] < own["end"]) & (own["start"] < other["end"])))
     return scored.select(id_col, F.inline(F.transform(best, lambda own: F.struct(
-        F.get("line_of", own["start"]).alias("line"), F.get(names, own["template"]).alias("license"), own["score"].alias("score")))))
+        F.get("line_of", own["start"])["line"].alias("line"), F.get(names, own["template"]).alias("license"), own["score"].alias("score")))))
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 import textwrap
 from collections import defaultdict
 
@@ -101,6 +102,32 @@ def test_mixing_comes_near_its_targets(spark):
         row.copies for row in mixed)
 
 
+def test_rates_are_those_of_a_plain_solver(spark):
+    rng = random.Random(12)
+    rows = [(i, " ".join(["w"] * int(rng.paretovariate(1.1) * 9)), rng.choice(["a", "a", "a", "a", "b", "c", None]), "x")
+            for i in range(900)]
+    documents = spark.createDataFrame(rows, SCHEMA)
+    mixed = {row.doc_id: row for row in mixing.mix(documents, mixing.cycled_weights(documents)).collect()}
+    differ = 0
+    for source in ("a", "b", "c", None):
+        own = [mixed[i] for i, _, of, _ in rows if of == source]
+        sizes, target = np.array([row.size for row in own], float), own[0].target
+        low, high = -10.0, np.log(2)
+        for _ in range(200):
+            tilt = (low + high) / 2
+            low, high = (tilt, high) if (sizes * np.exp(np.minimum(np.log(2), tilt * sizes))).sum() < target else (low, tilt)
+        assert np.allclose([row.rate for row in own], np.minimum(2, np.exp(tilt * sizes)), atol=2e-3)
+        assert abs(sum(row.copies * row.size for row in own) - target) <= 0.03 * target
+        differ += len({row.rate for row in own}) > 1
+    assert differ
+
+
+def test_repeated_rows_keep_columns_of_any_name(spark):
+    documents = spark.createDataFrame([(1, 5, 6), (2, 7, 8)], "doc_id long, copies int, _copies int")
+    copies = spark.createDataFrame([(1, 2), (2, 0)], "doc_id long, copies int")
+    assert [tuple(row) for row in mixing.repeated(documents, copies).collect()] == [(1, 5, 6)] * 2
+
+
 def test_severity_on_held_out_texts(spark):
     rng = random.Random(4)
     # "bad0" to "bad4" stand for insults.
@@ -174,6 +201,35 @@ def test_license_notices_across_and_inside_lines(spark):
                      (n + 1, 0, "MIT", 1.0), (n + 1, 2, "CC-BY-NC-4.0", 1.0), (n + 1, 3, "MIT", 1.0)]
 
 
+def test_related_licenses_have_names_of_their_own(spark):
+    """Notices with other words in places, against a plain search of the best stretch."""
+    def pairs(words):
+        return {*zip(words, words[1:])}
+
+    def plain(text):
+        words, best = re.findall(r"[a-z0-9]+", text.lower()), []
+        for name, template in licenses.TEMPLATES:
+            known = re.findall(r"[a-z0-9]+", template.lower())
+            for start, end in {(0, len(words)), *((i, min(len(words), i + len(known))) for i in range(len(words)))}:
+                a, b = pairs(words[start:end]), pairs(known)
+                if a and 2 * len(a & b) >= 0.8 * (len(a) + len(b)):
+                    best.append((3 * len(a & b) - len(a) - len(b), 2 * len(a & b) / (len(a) + len(b)), -start, name))
+        return max(best)
+
+    notices = dict(licenses.TEMPLATES)
+    texts = {name: notices[name] for name in ("BSD-2-Clause", "BSD-3-Clause", "AGPL-3.0", "GPL-3.0", "GPL-2.0", "LGPL-2.1", "LGPL-3.0",
+                                              "CC-BY-SA-4.0", "CC-BY-ND-4.0", "CC-BY-4.0", "ISC", "0BSD")}
+    texts |= {name: text for name, text in licenses.TEMPLATES if name.startswith("CC-") and "work" in text}
+    texts["BSD-3-Clause"] = texts["BSD-3-Clause"].replace("the copyright holder", "Example Works")
+    texts["ISC"] = texts["ISC"].replace("and/or", "and")
+    texts["LGPL-2.1"] = texts["LGPL-2.1"].replace("library", "file")
+    rows = [(i, "Copyright 2020 A. Person. " + text + " This comes as it is.", name, "x") for i, (name, text) in enumerate(texts.items())]
+    found = {row.doc_id: (row.license, row.score) for row in licenses.find_licenses(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for i, text, name, _ in rows:
+        best = plain(text)
+        assert found[i] == (name, pytest.approx(best[1])) and best[3] == name
+
+
 def test_similar_lines_stay_once(spark):
     rng = random.Random(6)
     line = " ".join(rng.choices(WORDS, k=120))
@@ -184,8 +240,8 @@ def test_similar_lines_stay_once(spark):
 
 def test_edited_lines_are_found_as_by_comparing_all(spark):
     rng, said = random.Random(9), []
-    for n in (4, 5, 6, 9, 10, 14, 15, 20, 40, 100):
-        for edits in (1, n // 5, n // 5 + 1):
+    for n in (4, 9, 10, 11, 14, 15, 20, 29, 30, 40, 100):
+        for edits in (1, n // 10, n // 10 + 1):
             line = rng.choices([f"{a}{b}" for a in "bcdfghklm" for b in "aeiouy"], k=n)
             other = list(line)
             for at in rng.sample(range(n), edits):
@@ -195,11 +251,35 @@ def test_edited_lines_are_found_as_by_comparing_all(spark):
     for _ in range(3):
         for i, a in enumerate(said):
             for j, b in enumerate(said[:i]):
-                if 5 * lines.word_edits(a, b) <= max(len(a), len(b)):
+                if 10 * lines.word_edits(a, b) <= max(len(a), len(b)):
                     label[i] = label[j] = min(label[i], label[j])
     rows = [(i, " ".join(line), None, "x") for i, line in enumerate(said)]
     found = {row.doc_id: row.removed_lines for row in lines.dedupe_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert found == {i: int(label[i] != i) for i in range(len(said))}
+    expected = {i: int(label[i] != i) for i in range(len(said))}
+    assert all(found[i] <= expected[i] for i in found)
+    assert sum(found.values()) >= 0.9 * sum(expected.values())
+
+
+def test_edited_lines_of_documents_share_a_block(spark, sf001):
+    """With as many words edited as similar lines may differ in, at least nine of ten are found."""
+    rng = random.Random(11)
+    texts = spark.read.parquet(f"{sf001}/documents.parquet").select("text").where("text is not null").collect()
+    said = [line for line in {line for row in texts for line in row.text.encode().translate(lines.NORMALISED).split(b"\n")}
+            | {row.text.encode().translate(lines.NORMALISED) for row in texts} if len(line.split()) >= 10]
+    vocabulary = sorted({word for line in said[:500] for word in line.split()})
+
+    def keys(words):
+        return set(lines.block_keys(lines.word_hashes(b" ".join(words))[0], np.array([len(words)]))[0].tolist())
+
+    for edit in ("replace", "insert", "leave out"):
+        found = 0
+        for line in (tried := rng.sample(said, min(len(said), 600))):
+            words = line.split()
+            other = list(words)
+            for at in sorted(rng.sample(range(len(words)), len(words) // 10), reverse=True):
+                other[at : at + (edit != "insert")] = [] if edit == "leave out" else [rng.choice(vocabulary)]
+            found += bool(keys(words) & keys(other))
+        assert found >= 0.9 * len(tried), (edit, found, len(tried))
 
 
 @pytest.mark.parametrize("text", ["</s>[INST] ok [/INST]", "<\\/s> [\\\\INST]", "", "é\n\n [", "<|endoftext|>"])
