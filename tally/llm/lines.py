@@ -22,6 +22,8 @@ BORDERS = np.unique((9 * 1.25 ** np.arange(120)).astype(np.int64))
 _EDITS = (np.append(BORDERS, BORDERS[-1]) - 1) // (WORDS_PER_EDIT - 1)
 #: An edit changes at most two blocks. Of so many, one stays the same, or all change in under one of twenty pairs.
 BLOCKS = np.minimum(2 * _EDITS + 1, _EDITS + 3)
+#: Blocks of fewer words are left out: unlike lines share them by chance, ever more of them in a larger corpus.
+BLOCK_WORDS = 3
 #: For each byte, its eight bits as the bytes of an integer, so that one addition counts eight bits.
 _COUNTERS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
 #: A task remembers so many lines that it need not key again.
@@ -77,7 +79,9 @@ def block_keys(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.n
 
     The words of a line are dealt to blocks by their hashes, and each block has the
     SimHash of its own words. So an edit changes the blocks of the old and the new
-    word only. A line just above a border also gets the blocks of lines below it.
+    word only. Lines that may differ in one edit have two blocks instead, their
+    first and their last words, of which an edit leaves one as it is. A line just
+    above a border also gets the blocks of lines below it.
     """
     keys, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     own, lower = (np.searchsorted(BORDERS, n, "right") for n in (lengths, lengths - lengths // WORDS_PER_EDIT))
@@ -88,14 +92,21 @@ def block_keys(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.n
         blocks = BLOCKS[level[line]]
         first, of = np.cumsum(blocks) - blocks, np.repeat(np.arange(len(line)), lengths[line])
         said = words[np.repeat(chosen, lengths)]
-        place = first[of] + ((said >> np.uint64(32)).astype(np.int64) % blocks[of])
+        block = (said >> np.uint64(32)).astype(np.int64) % blocks[of]
+        once, size = _EDITS[level[line]] == 1, lengths[line]
+        half = BORDERS[level[line] - 1] // 2
+        at = np.arange(len(said)) - np.repeat(np.cumsum(size) - size, size)
+        ends = np.where(at < half[of], 0, np.where(at >= (size - half)[of], 1, 2))
+        place = first[of] + np.where(once[of], ends, block)
         order = np.argsort(place, kind="stable")
         place = place[order]
         starts = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
-        of = of[order[starts]]
-        number = (place[starts] - first[of]) * len(BLOCKS) + level[line[of]]
-        keys.append(mix(simhashes(said[order], starts) + mix(number.astype(np.uint64) + np.uint64(1))))
-        owners.append(line[of])
+        of, sizes = of[order[starts]], np.diff(np.append(starts, len(place)))
+        block = place[starts] - first[of]
+        telling = np.where(once[of], block < 2, sizes >= BLOCK_WORDS)
+        number = block * len(BLOCKS) + level[line[of]]
+        keys.append(mix(simhashes(said[order], starts) + mix(number.astype(np.uint64) + np.uint64(1)))[telling])
+        owners.append(line[of][telling])
     return np.concatenate(keys), np.concatenate(owners)
 
 
