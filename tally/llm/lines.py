@@ -167,7 +167,8 @@ def repeated_lines(documents: DataFrame, work: Workspace, id_col: str = "doc_id"
     those under ten words have to be equal. Contents are compared if one of their
     SimHash blocks is the same: first with the smallest that has this block, then
     those still in different groups with each other. Lengths and parities sort out
-    pairs that cannot be similar.
+    pairs that cannot be similar. Some lines of many edits share no block with a
+    similar one, and stay; at least nine of ten are found.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     lines = work.save(map_batches(texts, _lines, ", ".join(f"{c} long" for c in ("id", "line", "content", "n", *PARITIES))), "lines")
