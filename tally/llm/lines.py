@@ -74,6 +74,19 @@ def simhashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return found.view(np.uint64).ravel()
 
 
+def tell_repeats(words: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """The word hashes, with a hash of its own for the second, third ... time that a group has a word."""
+    named = mix(words ^ mix(groups.astype(np.uint64) + np.uint64(1)))
+    order = np.argsort(named)
+    named = named[order]
+    starts = np.flatnonzero(np.concatenate(([True], named[1:] != named[:-1])))[: len(named)]
+    times = np.arange(len(named)) - np.repeat(starts, np.diff(np.append(starts, len(named))))
+    again = times > 0
+    told, places = words.copy(), order[again]
+    told[places] = mix(words[places] + times[again].astype(np.uint64))
+    return told
+
+
 def block_keys(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys of which similar lines share one, and the number of the line each belongs to.
 
@@ -82,6 +95,9 @@ def block_keys(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.n
     word only. Lines that may differ in one edit have two blocks instead, their
     first and their last words, of which an edit leaves one as it is. A line just
     above a border also gets the blocks of lines below it.
+
+    A repeated word counts as a new one each time. Otherwise a common word that
+    makes up most of a block would be its whole SimHash, shared by unlike lines.
     """
     keys, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     own, lower = (np.searchsorted(BORDERS, n, "right") for n in (lengths, lengths - lengths // WORDS_PER_EDIT))
@@ -92,11 +108,12 @@ def block_keys(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.n
         blocks = BLOCKS[level[line]]
         first, of = np.cumsum(blocks) - blocks, np.repeat(np.arange(len(line)), lengths[line])
         said = words[np.repeat(chosen, lengths)]
-        block = (said >> np.uint64(32)).astype(np.int64) % blocks[of]
         once, size = _EDITS[level[line]] == 1, lengths[line]
         half = BORDERS[level[line] - 1] // 2
         at = np.arange(len(said)) - np.repeat(np.cumsum(size) - size, size)
         ends = np.where(at < half[of], 0, np.where(at >= (size - half)[of], 1, 2))
+        said = tell_repeats(said, np.where(once[of], 3 * of + ends, 3 * of))
+        block = (said >> np.uint64(32)).astype(np.int64) % blocks[of]
         place = first[of] + np.where(once[of], ends, block)
         order = np.argsort(place, kind="stable")
         place = place[order]

@@ -260,6 +260,12 @@ def test_edited_lines_are_found_as_by_comparing_all(spark):
     assert sum(found.values()) >= 0.9 * sum(expected.values())
 
 
+def test_unlike_lines_share_no_block_by_repeating_a_word():
+    keys = [lines.block_keys(lines.word_hashes(" ".join(
+        "the" if i % 3 == 0 else f"{name}{i}" for i in range(60)).encode())[0], np.array([60]))[0] for name in "abcdefgh"]
+    assert len(np.unique(np.concatenate(keys))) == sum(map(len, keys))
+
+
 def test_edited_lines_of_documents_share_a_block(spark, sf001):
     """With as many words edited as similar lines may differ in, at least nine of ten are found."""
     rng = random.Random(11)
