@@ -8,11 +8,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from tally.llm.words import folding, map_arrow
+from tally.llm.words import map_arrow
 from tally.session import Workspace, read_table
 
 SEQUENCE = 4096
@@ -20,55 +22,80 @@ SEQUENCE = 4096
 REMEMBERED_WORDS = 300_000
 #: Unknown words are encoded this many at a time, with a mark between them.
 JOINED_WORDS, BETWEEN = 200, "|"
-_FOLDED = folding(b"\n")
+#: Texts are encoded in batches of about this many bytes, each different word of a batch being looked up once.
+ENCODED_BYTES = 4 << 20
+#: A mark after a letter is a word of its own, or each word would come with every mark. An apostrophe may begin an ending.
+_CLOSED = r"([a-zÀ-ÖØ-öø-ÿ])([!-&(-/:-@\[-`{-~])"
 
 
 class WordTokenizer:
     """Token ids of texts, each different word being encoded once.
 
-    For tokenizers that lower-case, drop white space, and split letters from
-    punctuation. Ids are 32-bit little-endian integers in a byte string.
+    For tokenizers that lower-case, drop white space, split letters from
+    punctuation, and leave words of the letters a to z as they are. Ids are
+    32-bit little-endian integers in a byte string.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
         self.tokenizer = Tokenizer.from_file(path)
+        #: For words of plain letters, which need no normalising.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = WhitespaceSplit()
+        self.marks = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
-        self.between, = self._ids([BETWEEN])[0]
+        self.between, = self._ids(self.tokenizer, [BETWEEN])[0]
 
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(encoded.ids, "<u4") for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    @staticmethod
+    def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(encoded.ids, "<u4") for encoded in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> None:
         recalled = {word: self.before[word] for word in words & self.before.keys()}
         self.known |= recalled
-        plain = [word for word in words - recalled.keys() if BETWEEN not in word]
-        groups = [plain[at : at + JOINED_WORDS] for at in range(0, len(plain), JOINED_WORDS)]
-        for group, ids in zip(groups, self._ids([f" {BETWEEN} ".join(group) for group in groups])):
-            ends = np.flatnonzero(ids == self.between) * 4
-            data = ids.tobytes()
-            for word, start, end in zip(group, [0, *(ends + 4).tolist()], [*ends.tolist(), len(data)]):
-                self.known[word] = data[start:end]
-        others = [word for word in words - recalled.keys() if BETWEEN in word]
-        self.known.update(zip(others, (ids.tobytes() for ids in self._ids(others))))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+        plain, mixed, others = [], [], []
+        for word in words - recalled.keys():
+            (plain if word.isascii() and word.isalpha() else others if BETWEEN in word else mixed).append(word)
+        for tokenizer, chosen in (self.plain, plain), (self.tokenizer, mixed):
+            groups = [chosen[at : at + JOINED_WORDS] for at in range(0, len(chosen), JOINED_WORDS)]
+            for group, ids in zip(groups, self._ids(tokenizer, [f" {BETWEEN} ".join(group) for group in groups])):
+                ends = np.flatnonzero(ids == self.between) * 4
+                data = ids.tobytes()
+                for word, start, end in zip(group, [0, *(ends + 4).tolist()], [*ends.tolist(), len(data)]):
+                    self.known[word] = data[start:end]
+        self.known.update(zip(others, (ids.tobytes() for ids in self._ids(self.tokenizer, others))))
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text; a null has none. Texts that spell out a special token are encoded as they are."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known, self.before = {}, self.known
-        split = [text.encode().translate(_FOLDED).decode().split(" ") for text in texts]
-        found = [list(map(self.known.get, words)) for words in split]
-        gaps = [[i for i, ids in enumerate(row) if ids is None] for row in found]
-        new = {words[i] for words, places in zip(split, gaps) for i in places}
-        # A word and the full stop or comma after it are encoded apart, so most such words are known already.
-        closed = {word for word in new if word[-1:] in (".", ",") and "a" <= word[-2:-1] <= "z"}
-        self._learn((new - closed | {word[:-1] for word in closed} | {".", ","}) - self.known.keys())
-        for word in closed:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
-        for words, row, places in zip(split, found, gaps):
-            for i in places:
-                row[i] = self.known[words[i]]
-        return [b"".join(row) for row in found]
+        texts = pc.fill_null(texts, "")
+        marked = pa.array(np.zeros(len(texts), bool))
+        for mark in self.marks:
+            marked = pc.or_(marked, pc.match_substring(texts, mark))
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(
+            pc.ascii_lower(pc.if_else(marked, "", texts)), _CLOSED, r"\1 \2"))
+        words = split.values.dictionary_encode()
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(set(different) - self.known.keys())
+        ids = pa.array([self.known[word] for word in different], pa.binary())
+        found = pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"")
+        whole = self._ids(self.tokenizer, texts.filter(marked).to_pylist())
+        return pc.replace_with_mask(found, marked, pa.array([ids.tobytes() for ids in whole], pa.binary()))
+
+
+def gathered(batches: Iterator[pa.RecordBatch], size: int = ENCODED_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in fewer batches, each closed once it has ``size`` bytes."""
+    held, total = [], 0
+    for batch in batches:
+        held.append(batch)
+        total += batch.nbytes
+        if total >= size:
+            yield pa.concat_batches(held)
+            held, total = [], 0
+    if held:
+        yield pa.concat_batches(held)
 
 
 @lru_cache(maxsize=1)
@@ -87,13 +114,13 @@ def tokenized(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFra
 
     def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, total = word_tokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
-        for batch in batches:
-            ids = [found + end for found in words.encode([text or "" for text in batch.column("text").to_pylist()])]
-            sizes = np.array([len(found) // 4 for found in ids], np.int64)
+        for batch in gathered(batches):
+            ids = pc.binary_join_element_wise(words.encode(batch.column("text")), end, b"")
+            sizes = pc.binary_length(ids).to_numpy().astype(np.int64) // 4
             starts = total + np.cumsum(sizes) - sizes
             total += int(sizes.sum())
             yield pa.record_batch([batch.column("id"), pa.array(np.full(len(ids), part)), pa.array(starts),
-                                   pa.array(sizes), pa.array(ids, pa.binary())],
+                                   pa.array(sizes), ids],
                                   ["id", "part", "start", "tokens", "ids"])
 
     return map_arrow(documents, over, "id long, part long, start long, tokens long, ids binary")

@@ -9,6 +9,7 @@ import textwrap
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +86,18 @@ def test_packing_gives_back_all_tokens(documents, texts):
     assert [p.sequence_id * 128 + p.offset for p in pieces] == at[:-1].tolist()
 
 
+def test_words_are_encoded_once_whatever_mark_follows():
+    from tokenizers import Tokenizer
+
+    path = packing.default_tokenizer()
+    # Made up for the test.
+    texts = ["Word! word? (word) word... WORD; word:", None, "it's! don't.\nÉté. x|y", "a <|endoftext|> b.", "a <|ENDOFTEXT|> b."]
+    words, tokenizer = packing.WordTokenizer(path), Tokenizer.from_file(path)
+    ids = words.encode(pa.array(texts)).to_pylist()
+    assert ids == [np.array(tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    assert {word for word in words.known if "word" in word} == {"word", "(word"}
+
+
 def test_mixing_comes_near_its_targets(spark):
     rng = random.Random(2)
     rows = [(i, " ".join(["w"] * rng.choice([0, 1, 5, 20, 90])), rng.choice(["a", "a", "a", "b", None]), "x") for i in range(900)]
