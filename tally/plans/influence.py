@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from tally.session import materialize, read_table
 
 #: Pairs of a longer citation list are formed in blocks of this many patents against the whole list.
 LIST_BLOCK = 500
+#: A task forms about this many pairs, few enough to be counted in memory.
+TASK_PAIRS = 1_000_000
 
 
 def citation_arcs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,19 +26,23 @@ def citation_arcs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return edges.where("citing != cited").select("citing", "cited").distinct()
 
 
-def cited_together(arcs: DataFrame, block: int = LIST_BLOCK) -> DataFrame:
+def cited_together(arcs: DataFrame, block: int = LIST_BLOCK, task_pairs: int = TASK_PAIRS) -> DataFrame:
     """How many patents cite both: (a, b, a_citers, b_citers, together) for every pair a < b with any.
 
     Citers are counted before pairs are formed, so the much larger table of
     pairs is only summed. A long citation list is cut into blocks, each of which
-    meets the whole list, so that no task forms all pairs of one.
+    meets the whole list, so that no task forms all pairs of one. Tasks are dealt
+    by the number of pairs: the lists themselves are small, and would be put into
+    few tasks, whose pairs would have to be counted on disk.
     """
     citers = arcs.groupBy("cited").agg(F.count("*").alias("citers"))
     lists = arcs.groupBy("citing").agg(F.count("*").alias("length")).where("length > 1")
     rows = materialize(arcs.sparkSession, arcs.join(citers, "cited").join(lists, "citing"))
+    tasks = math.ceil((rows.agg(F.sum("length")).first()[0] or 1) / 2 / task_pairs)
     blocks = F.ceil(F.col("length") / block)
     a = rows.select("citing", F.pmod(F.xxhash64("cited"), blocks).alias("block"), F.col("cited").alias("a"), F.col("citers").alias("a_citers"))
     b = rows.select("citing", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.col("cited").alias("b"), F.col("citers").alias("b_citers"))
+    a, b = (side.repartition(tasks, "citing", "block") for side in (a, b))
     pairs = a.join(b, ["citing", "block"]).where("a < b")
     return pairs.groupBy("a", "b", "a_citers", "b_citers").agg(F.count("*").alias("together"))
 

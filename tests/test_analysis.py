@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import re
 
 import pytest
 
@@ -36,6 +37,14 @@ def test_long_citation_lists_are_paired_in_blocks(spark):
     assert {tuple(row) for row in pairs if row.together > 1} == {(100, 159, 2, 3, 2)}
 
 
+def test_tasks_are_dealt_by_the_pairs_they_form(spark):
+    arcs = spark.createDataFrame([(citing, cited) for citing in range(20) for cited in range(100, 110)], "citing long, cited long")
+    pairs = influence.cited_together(arcs, task_pairs=100)
+    # 20 lists of 10 patents: at most 20 * 10 * 10 / 2 pairs.
+    assert re.search(r"hashpartitioning\(citing#\d+L, block#\d+L, 10\), REPARTITION_BY_NUM", pairs._jdf.queryExecution().toString())
+    assert {row.together for row in pairs.collect()} == {20}
+
+
 def test_gaps_across_ranges_of_a_file(spark):
     def row(seq, start, line, file="f"):
         return (seq, file, start, line, None)
