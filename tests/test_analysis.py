@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from tally.operators.communities import communities, modularity
+from tally.operators.communities import _moved, communities, modularity
 from tally.plans import claim_search, delivery, influence, journeys, traffic
 from tests.helpers import ACCESS_SCHEMA, LINES_SCHEMA
 
@@ -25,6 +25,30 @@ def test_communities_are_the_dense_groups(spark):
     assert modularity(both, one_group) == pytest.approx(0)
 
 
+def test_a_round_of_communities_leaves_the_edges_where_they_are(spark):
+    """Only the groups that edges lead to are sent, once, to the nodes whose turn it is."""
+    ring = spark.range(1000).selectExpr("id u", "(id + 1) % 1000 v", "1D w")
+    edges = ring.union(ring.select("v", "u", "w")).repartition(8, "v").persist()
+    state = spark.range(1000).selectExpr("id node", "2D degree", "id label", "2D total").repartition(8, "node").persist()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert edges.count() == 2000 and state.count() == 1000
+        moved = _moved(edges, state, 2000.0, 0)
+        plan = moved._jdf.queryExecution().executedPlan().toString().splitlines()
+        assert moved.count() == 1000 and 300 < moved.where("moves").count() < 700
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        edges.unpersist()
+        state.unpersist()
+    sent, kept = 0, None
+    for line in plan:
+        depth = re.search(r"[A-Za-z(*]", line + "(").start()
+        if kept is None or depth <= kept:
+            kept = depth if "InMemoryRelation" in line else None
+            sent += "Exchange" in line
+    assert sent == 1
+
+
 def test_communities_of_no_arcs(spark):
     labels, reached = communities(spark.createDataFrame([], "src long, dst long"))
     assert labels.collect() == [] and reached == 0
