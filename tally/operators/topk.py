@@ -39,7 +39,7 @@ def largest_k_values(df: DataFrame, col: str, k: int) -> DataFrame:
     return df.select(col).distinct().orderBy(F.col(col).desc()).limit(k).orderBy(col)
 
 
-def top_k_per_group(df: DataFrame, group: str, order: list[Column], k: int,
+def top_k_per_group(df: DataFrame, group: str | list[Column], order: list[Column], k: int,
                     rank: str = "rank") -> DataFrame:
     """Per ``group``, the first ``k`` rows by ``order``, numbered in ``rank``.
 

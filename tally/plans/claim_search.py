@@ -11,7 +11,7 @@ from tally.functions.guards import require_positive_k
 from tally.functions.text import DIGITS, TOKEN, tokens
 from tally.operators.topk import top_k_per_group
 from tally.plans.claims import FULL_LOWER_SQL
-from tally.session import materialize, read_table
+from tally.session import fresh_path, materialize, read_table, write_table
 
 PHRASES = ("of the", "said first", "of a first", "at least one")
 #: Word positions are counted within this many lines first.
@@ -25,12 +25,21 @@ def keywords(lines: DataFrame, k: int = 5) -> DataFrame:
     of files per file that has it. Numbers are no words.
     """
     require_positive_k(k)
-    found = lines.select("file", F.explode(tokens(F.col("line"))).alias("token")).where(~F.col("token").rlike(DIGITS))
-    counts = materialize(lines.sparkSession, found.groupBy("file", F.lower("token").alias("word")).agg(F.count("*").alias("n")))
+    spark, token = lines.sparkSession, F.col("token")
+    found = lines.select("file", F.explode(tokens(F.col("line"))).alias("token"))
+    # Only tokens that sort before ':' can begin with a digit, so most need no pattern.
+    found = found.where(~((token < ":") & token.rlike(DIGITS)))
+    counts = materialize(spark, found.groupBy("file", F.lower("token").alias("word")).agg(F.count("*").alias("n")))
     files = counts.select("file").distinct().count()
-    spread = counts.groupBy("word").agg(F.count("*").alias("having"))
-    scored = counts.join(spread, "word").withColumn("score", F.round(F.col("n") * F.log(F.lit(files) / F.col("having")), 6))
-    return top_k_per_group(scored, "file", [F.col("score").desc(), F.col("word")], k).select("file", "rank", "word", "n", "score")
+    # A score depends on the word and its number only, so it is worked out once for all files.
+    spread = counts.groupBy("word", "n").agg(F.count("*").alias("having")).withColumn(
+        "having", F.sum("having").over(Window.partitionBy("word")))
+    score = F.round(F.col("n") * F.log(F.lit(files) / F.col("having")), 6)
+    scores = write_table(spread.select("word", "n", score.alias("score")), fresh_path(spark, "word-scores"))
+    # Paths begin alike and are slow to sort by; their hashes differ at once.
+    place = [F.xxhash64("file"), F.col("file")]
+    return top_k_per_group(counts.join(scores, ["word", "n"]), place, [F.col("score").desc(), F.col("word")], k).select(
+        "file", "rank", "word", "n", "score")
 
 
 def claim_keywords(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from tally.plans import access_log, citations, claims, patents, tallies
+from tally.plans import access_log, citations, claim_search, claims, patents, tallies
 from tests.helpers import assert_same_bag, rows_of
 
 
@@ -55,3 +55,8 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         assert_same_bag(rows_of(citations.in_degree_counts(spark, sf001)), expected)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_keywords_are_ranked_by_hashes_of_paths(spark, sf001):
+    # Whole paths begin alike, which makes sorting by them slow.
+    assert "xxhash64(file" in plan_text(claim_search.claim_keywords(spark, sf001))
