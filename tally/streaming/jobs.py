Hourly stream (stream_hourly_requests): parse each line and remove copies once

Symptom: Counting a streamed log by the hour took far more CPU than parsing its lines, and shuffled the text of every line.
Evidence: Two queries each read the log, removed copies from whole lines and parsed afterwards; filters repeated the parsing of event times, and each batch ran its state stage again for every write. Ten times the log of sf0.1, local[6], two runs each from Spark's event log: 217 and 214 CPU seconds in tasks, 5.8 and 6.2 s of GC, 190 MB shuffled, 51 MB peak in a task.
Fix: One query parses lines before the shuffle, removes copies by seq, and feeds both outputs from that batch, kept on disk meanwhile. Hourly counts go on from a small table instead of a second state store. A checkpoint of the former two queries is refused with an error: start with a new checkpoint and sink folder.
Effect: at 1 GB of input CPU 2488 -> 900 s, shuffle 1.99 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 2.10 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 102 -> 34 MB; at 6 GB of input CPU 7252 -> 2926 s, shuffle 11.76 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 13.29 -> 12.55 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 102 -> 34 MB; with hot keys, at 1 GB of input CPU 2239 -> 1042 s, shuffle 1.99 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 2.10 GB, longest task 3 -> 7 s, peak JVM execution memory of a task 102 -> 34 MB.

@@ -9,6 +9,7 @@ arrive at any later point; the RocksDB state store keeps that state on disk.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -143,16 +144,41 @@ def start_split_by_day(spark: SparkSession, source: str, schema, checkpoint: str
 
 # Hourly event-time windows with a late-data side output.
 
-def _parsed_stream(stream: DataFrame) -> DataFrame:
-    firsts = stream.select("seq", "line", "received_at").dropDuplicates(["seq"])
+def _parsed(rows: DataFrame) -> DataFrame:
     text = strip_final_cr(F.col("line"))
     matched = F.coalesce(text.rlike(ACCESS_LINE), F.lit(False))
-    parsed = firsts.select("seq", "line", "received_at", matched.alias("matched"), *request_columns(text))
+    parsed = rows.select("seq", "line", "received_at", matched.alias("matched"), *request_columns(text))
     ok = F.col("matched") & F.col("event_time").isNotNull()
     return parsed.withColumn("ok", ok)
 
 
-WINDOW_ROWS = "window_start timestamp, window_end timestamp, n bigint, clock timestamp, batch_id bigint"
+HOUR_ROWS = "window_start timestamp, window_end timestamp, n bigint, clock timestamp, emitted_in bigint, batch_id bigint"
+
+
+def _write_hours(requests: DataFrame, batch_id: int, sink: str) -> None:
+    """Add a batch's requests to the counts of all hours so far, and write out the windows that became final.
+
+    ``emitted_in`` is the batch that wrote an hour's window, null while it waits.
+    """
+    hours = (requests.groupBy(F.window("event_time", "1 hour"))
+             .agg(F.count(F.lit(1)).alias("n"), F.max("received_at").alias("clock"))
+             .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n", "clock",
+                     F.lit(None).cast("bigint").alias("emitted_in")))
+    stored = requests.sparkSession.read.schema(HOUR_ROWS)
+    if batch_id > 0:
+        hours = hours.unionByName(stored.parquet(f"{sink}/counts/batch_id={batch_id - 1}").drop("batch_id"))
+    hours = hours.groupBy("window_start", "window_end").agg(
+        F.sum("n").alias("n"), F.max("clock").alias("clock"),
+        # An hour with new requests waits again.
+        F.when(F.every(F.col("emitted_in").isNotNull()), F.max("emitted_in")).alias("emitted_in"))
+    hours = hours.join(F.broadcast(hours.agg(F.max("clock").alias("now"))))
+    final = F.col("now") > F.col("window_end") + F.expr(f"interval {LATE_LIMIT_SECONDS} seconds")
+    emitted_in = F.coalesce("emitted_in", F.when(final, F.lit(batch_id)))
+    counts, windows = (f"{sink}/{name}/batch_id={batch_id}" for name in ("counts", "windows"))
+    (hours.select("window_start", "window_end", "n", "clock", emitted_in.alias("emitted_in"))
+     .write.mode("overwrite").parquet(counts))
+    (stored.parquet(counts).where(F.col("emitted_in") == batch_id).select("window_start", "window_end", "n")
+     .write.mode("overwrite").parquet(windows))
 
 
 def start_hourly_requests(spark: SparkSession, source: str, schema, checkpoint: str, sink: str,
@@ -161,45 +187,36 @@ def start_hourly_requests(spark: SparkSession, source: str, schema, checkpoint:
 
     A request counts when it arrives at most six hours after its event time;
     later ones go to ``sink/diverted`` and never touch a window, as do
-    non-matching lines. The state is one count per hour. Lines arrive in order of
-    ``received_at``, so a window is final once that has passed its end by six
-    hours; until then its row waits in ``sink/pending``. Clients' clocks play no
-    part in this, so a line dated in the future closes no window.
+    non-matching lines. Lines arrive in order of ``received_at``, so a window is
+    final once that has passed its end by six hours; until then its count waits
+    in ``sink/counts``. Clients' clocks play no part in this, so a line dated in
+    the future closes no window.
+
+    Lines are parsed before copies are removed, so that each is parsed once and
+    only the text of diverted lines is shuffled.
     """
     use_disk_state(spark)
-    parsed = _parsed_stream(read_arriving(spark, source, schema, files_per_batch))
     # Microseconds: received_at carries fractions of a second, so a request
     # half a second past the limit is late.
     delay = F.unix_micros("received_at") - F.unix_micros("event_time")
     limit = LATE_LIMIT_SECONDS * 1_000_000
-    windows = (parsed.where("ok").where(delay <= limit).groupBy(F.window("event_time", "1 hour"))
-               .agg(F.count(F.lit(1)).alias("n"), F.max("received_at").alias("clock"))
-               .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n",
-                       "clock"))
+    kind = F.when(~F.col("ok"), "quarantine").when(delay > limit, "late").when(delay <= limit, "counted")
+    lines = _parsed(read_arriving(spark, source, schema, files_per_batch)).withColumn("kind", kind)
+    text = F.when(F.col("kind") != "counted", F.col("line"))
+    firsts = lines.select("seq", text.alias("line"), "received_at", "event_time", "kind").dropDuplicates(["seq"])
 
-    def write(changed: DataFrame, batch_id: int) -> None:
-        open_ = changed
-        if batch_id > 0:
-            before = (changed.sparkSession.read.schema(WINDOW_ROWS).parquet(f"{sink}/pending/batch_id={batch_id - 1}")
-                      .drop("batch_id"))
-            open_ = before.unionByName(changed)
-        # Counts only grow, so the larger one is the later one.
-        open_ = open_.groupBy("window_start", "window_end").agg(F.max("n").alias("n"), F.max("clock").alias("clock"))
-        open_ = open_.join(F.broadcast(open_.agg(F.max("clock").alias("now"))))
-        final = F.col("now") > F.col("window_end") + F.expr(f"interval {LATE_LIMIT_SECONDS} seconds")
-        for name, kept in (("windows", final), ("pending", ~final)):
-            (open_.where(kept).select("window_start", "window_end", "n", F.col("now").alias("clock"))
-             .write.mode("overwrite").parquet(f"{sink}/{name}/batch_id={batch_id}"))
-
-    side = parsed.select(
-        "seq", "line", "received_at", "event_time",
-        F.when(~F.col("ok"), F.lit("quarantine")).otherwise(F.lit("late")).alias("kind"),
-    ).where(~F.col("ok") | (delay > limit))
-    diverted = (side.writeStream.outputMode("append").format("parquet").option("path", f"{sink}/diverted")
-                .partitionBy("kind"))
-    return [_start(windows.writeStream.outputMode("update").foreachBatch(write), checkpoint, "hourly-windows",
-                   available_now),
-            _start(diverted, checkpoint, "hourly-diverted", available_now)]
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Kept on disk for both outputs, or copies would be looked up in the state once for each.
+        batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            (batch.where(F.col("kind") != "counted").write.mode("overwrite").partitionBy("kind")
+             .parquet(f"{sink}/diverted/batch_id={batch_id}"))
+            _write_hours(batch.where(F.col("kind") == "counted"), batch_id, sink)
+        finally:
+            batch.unpersist()
+
+    return [_start(firsts.writeStream.outputMode("append").foreachBatch(write), checkpoint, "hourly-windows",
+                   available_now)]
 
 
 SESSION_ROWS = "client string, session_start timestamp, session_end timestamp, requests bigint, batch_id bigint"
@@ -226,7 +243,8 @@ def start_sessions(spark: SparkSession, source: str, schema, checkpoint: str, si
     a session or join two.
     """
     use_disk_state(spark)
-    parsed = _parsed_stream(read_arriving(spark, source, schema, files_per_batch)).where("ok")
+    firsts = read_arriving(spark, source, schema, files_per_batch).select("seq", "line", "received_at").dropDuplicates(["seq"])
+    parsed = _parsed(firsts).where("ok")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parts = batch.groupBy("client", F.col("event_time").alias("session_start")).agg(
@@ -286,10 +304,11 @@ def run_until_done(queries: list[StreamingQuery]) -> None:
 def hourly_requests_result(spark: SparkSession, sink: str) -> DataFrame:
     """Windows once the input has ended: those emitted, and those that still waited for late requests."""
     columns = ("window_start", "window_end", "n")
-    waiting = spark.read.schema(WINDOW_ROWS).parquet(f"{sink}/pending")
-    last = waiting.select(F.max("batch_id")).scalar()
-    emitted = spark.read.schema(WINDOW_ROWS).parquet(f"{sink}/windows")
-    return emitted.select(*columns).unionByName(waiting.where(F.col("batch_id") == last).select(*columns))
+    counts = spark.read.schema(HOUR_ROWS).parquet(f"{sink}/counts")
+    last = counts.select(F.max("batch_id")).scalar()
+    waiting = counts.where((F.col("batch_id") == last) & F.col("emitted_in").isNull())
+    emitted = spark.read.schema(HOUR_ROWS).parquet(f"{sink}/windows")
+    return emitted.select(*columns).unionByName(waiting.select(*columns))
 
 
 def sessions_result(spark: SparkSession, sink: str, before: int | None = None) -> DataFrame:

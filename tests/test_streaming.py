@@ -91,6 +91,43 @@ def test_hourly_windows_and_late_output(spark, stream_dirs):
     assert sorted(r[0] for r in diverted) == [100, 101]
 
 
+def test_hourly_requests_read_and_remember_each_line_once(spark, stream_dirs):
+    source, checkpoint, sink = stream_dirs
+    schema = spark.createDataFrame([], ACCESS_SCHEMA).schema
+    _land(spark, source, list(range(20)) + [3, 4])
+    queries = S.start_hourly_requests(spark, source, schema, checkpoint, sink, available_now=True)
+    S.run_until_done(queries)
+    progress = [p for q in queries for p in q.recentProgress]
+    assert sum(p.numInputRows for p in progress) == 22
+    assert sum(state.numRowsTotal for p in progress for state in p.stateOperators) == 20
+
+
+def test_odd_rows_of_the_hourly_stream(spark, stream_dirs):
+    source, checkpoint, sink = stream_dirs
+    schema = spark.createDataFrame([], ACCESS_SCHEMA).schema
+    at = lambda hour, minute=0: datetime.datetime(2026, 3, 1, hour, minute)
+    row = lambda seq, line, received: (seq, "/var/log/x/a.log", seq, line, received)
+    bad_date = _line("10.0.0.1", 1).replace("01/Mar", "31/Feb")
+    parts = [
+        [row(1, _line("10.0.0.1", 1), at(10, 1)), row(2, None, at(10, 2)), row(3, "", at(10, 3)), row(4, bad_date, at(10, 4)),
+         row(5, _line("10.0.0.1", 5), None), row(6, None, None), row(7, _line("10.0.0.1", 7) + "\r", at(10, 6))],
+        # Copies of earlier rows, and a line that closes the first window.
+        [row(1, _line("10.0.0.1", 1), at(10, 1)), row(2, None, at(10, 2)),
+         row(8, _line("10.0.0.1", 8).replace(":10:", ":18:"), at(18, 8))],
+        # Out of order: its window is emitted anew, with all its requests.
+        [row(9, _line("10.0.0.1", 9), at(10, 9))],
+    ]
+    for rows in parts:
+        spark.createDataFrame(rows, ACCESS_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        S.run_until_done(S.start_hourly_requests(spark, source, schema, checkpoint, sink, available_now=True))
+    diverted = spark.read.parquet(sink + "/diverted").select("seq", "line", "received_at", "event_time", "kind")
+    assert_same_bag(rows_of(diverted), [
+        (2, None, at(10, 2), None, "quarantine"), (3, "", at(10, 3), None, "quarantine"),
+        (4, bad_date, at(10, 4), None, "quarantine"), (6, None, None, None, "quarantine")])
+    assert_same_bag(rows_of(S.hourly_requests_result(spark, sink)),
+                    [(at(10), at(11), 2), (at(10), at(11), 3), (at(18), at(19), 1)])
+
+
 def test_top_k_clients_across_restart(spark, stream_dirs, tmp_path):
     source, checkpoint, sink = stream_dirs
     schema = spark.createDataFrame([], ACCESS_SCHEMA).schema
