@@ -34,6 +34,10 @@ def cited_together(arcs: DataFrame, block: int = LIST_BLOCK, task_pairs: int = T
     meets the whole list, so that no task forms all pairs of one. Tasks are dealt
     by the number of pairs: the lists themselves are small, and would be put into
     few tasks, whose pairs would have to be counted on disk.
+
+    Two patents are cited together at most as often as the rarer one is cited.
+    Pairs with a patent that has a single citer occur once, so they are not
+    shuffled to be counted.
     """
     citers = arcs.groupBy("cited").agg(F.count("*").alias("citers"))
     lists = arcs.groupBy("citing").agg(F.count("*").alias("length")).where("length > 1")
@@ -44,7 +48,9 @@ def cited_together(arcs: DataFrame, block: int = LIST_BLOCK, task_pairs: int = T
     b = rows.select("citing", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.col("cited").alias("b"), F.col("citers").alias("b_citers"))
     a, b = (side.repartition(tasks, "citing", "block") for side in (a, b))
     pairs = a.join(b, ["citing", "block"]).where("a < b")
-    return pairs.groupBy("a", "b", "a_citers", "b_citers").agg(F.count("*").alias("together"))
+    columns, once = ["a", "b", "a_citers", "b_citers"], F.least("a_citers", "b_citers") == 1
+    counted = pairs.where(~once).groupBy(*columns).agg(F.count("*").alias("together"))
+    return counted.unionByName(pairs.where(once).select(*columns, F.lit(1).cast("bigint").alias("together")))
 
 
 def related_patents(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:

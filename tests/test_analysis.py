@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import itertools
 import re
+from collections import Counter
 
 import pytest
 
 from tally.operators.communities import _moved, communities, modularity
 from tally.plans import claim_search, delivery, influence, journeys, traffic
-from tests.helpers import ACCESS_SCHEMA, LINES_SCHEMA
+from tests.helpers import ACCESS_SCHEMA, LINES_SCHEMA, assert_same_bag
 
 
 def test_communities_are_the_dense_groups(spark):
@@ -69,6 +70,20 @@ def test_tasks_are_dealt_by_the_pairs_they_form(spark):
     assert {row.together for row in pairs.collect()} == {20}
 
 
+def test_pairs_of_patents_cited_once_are_not_shuffled_to_be_counted(spark):
+    # Patent 0 is in every list, the others in one to four of them.
+    cited = {citing: {0, *(100 + citing // n * n + n for n in range(1, 5)), 200 + citing} for citing in range(24)}
+    arcs = [(citing, patent) for citing, patents in cited.items() for patent in patents]
+    pairs = influence.cited_together(spark.createDataFrame(arcs, "citing long, cited long"))
+    citers = Counter(patent for _, patent in arcs)
+    together = Counter(pair for patents in cited.values() for pair in itertools.combinations(sorted(patents), 2))
+    assert_same_bag([tuple(row) for row in pairs.collect()], [(a, b, citers[a], citers[b], n) for (a, b), n in together.items()])
+    assert {1, 2} < set(together.values()) and min(citers.values()) == 1
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    counting = plan[plan.index("Aggregate [a#"):].splitlines()
+    assert "NOT (least(a_citers" in "".join(counting[1:3])
+
+
 def test_gaps_across_ranges_of_a_file(spark):
     def row(seq, start, line, file="f"):
         return (seq, file, start, line, None)
